@@ -73,3 +73,19 @@ def format_day(col: Column | str) -> Column:
     """``yyyy-MM-dd`` text of a date or timestamp; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_format(c, "yyyy-MM-dd")
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """The UTC wall-clock time (TIMESTAMP_NTZ) of an instant, whatever the session zone.
+
+    Used to compare instants with wall-clock validity periods stored as
+    TIMESTAMP_NTZ.  Computed from the epoch microseconds, so it is exact.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.unix_micros(col)
+    rem = F.pmod(micros, F.lit(DAY_MICROS))
+    days = F.round((micros - rem) / F.lit(DAY_MICROS)).cast("int")
+    secs = rem.cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(18,0)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
+        days=days, secs=secs.cast("decimal(18,6)")
+    )

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwright.operators import audits, facts, gates, periods
+from dockwright.operators import approx, asof, audits, cleaning, facts, gates, graph, learn, periods, scd2
 from dockwright.sources import tables
 
 # The daily load's schedule window and its sample run day.
@@ -224,3 +224,96 @@ def membership_active_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def open_period_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members with more than one open-ended membership."""
     return periods.open_period_conflicts(tables.memberships(spark, source_dir), "dw_member_id")
+
+
+# --- point-in-time lookups -----------------------------------------------------
+
+
+def station_version_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The station dimension version valid when each trip started."""
+    return asof.station_version_asof(
+        tables.trips(spark, source_dir), tables.station_versions(spark, source_dir)
+    )
+
+
+def member_plan_at_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The membership plan each subscriber held on the trip's day."""
+    return asof.member_plan_at_trip(
+        tables.trips(spark, source_dir),
+        tables.members(spark, source_dir),
+        tables.memberships(spark, source_dir),
+    )
+
+
+# --- cleaning -------------------------------------------------------------------
+
+
+def trips_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed validation rules of raw trips, one row per rule and row."""
+    return cleaning.trips_quarantine(tables.trips(spark, source_dir))
+
+
+def trips_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips without exact repeats."""
+    return cleaning.trips_dedupe(tables.trips(spark, source_dir))
+
+
+def daily_fact_clean(spark: SparkSession, source_dir: str, day: dt.date = RUN_DAY) -> DataFrame:
+    """The daily fact of ``day`` over the latest version of each trip."""
+    return cleaning.daily_fact_clean(tables.trips(spark, source_dir), day)
+
+
+# --- approximate statistics ----------------------------------------------------
+
+
+def approx_distinct_trips_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and estimated distinct trip ids per day."""
+    return approx.approx_distinct_per_day(tables.trips(spark, source_dir))
+
+
+def duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of duration per start station."""
+    return approx.duration_quantiles(tables.trips(spark, source_dir))
+
+
+def heavy_start_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start stations carrying at least 5% of the trips."""
+    return approx.heavy_keys(tables.trips(spark, source_dir), "start_station_id", 0.05)
+
+
+# --- graph, learning and history maintenance -----------------------------------
+
+
+def station_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of stations connected by trips."""
+    return graph.station_components(tables.trips(spark, source_dir))
+
+
+def trip_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy of the trip duration model."""
+    return learn.trip_duration_model(tables.trips(spark, source_dir))
+
+
+def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next-day departures forecast per station."""
+    return learn.station_demand_forecast(tables.trips(spark, source_dir))
+
+
+def current_station_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalogue as dimension attributes; region name null when the key matches none."""
+    s = tables.stations(spark, source_dir).alias("s")
+    r = tables.regions(spark, source_dir).alias("r")
+    return s.join(r, F.col("s.region_id") == F.col("r.region_id").cast("string"), "left").select(
+        F.col("s.station_id").alias("station_id"),
+        F.col("s.name").alias("station_name"),
+        F.col("r.name").alias("region_name"),
+        F.col("s.capacity").alias("capacity"),
+    )
+
+
+def scd2_station_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station history after merging the current catalogue, effective the day after its latest start."""
+    history = tables.station_versions(spark, source_dir)
+    latest = history.agg(F.max("start_dttm")).first()[0]
+    day = (latest.date() + dt.timedelta(days=1)) if latest else RUN_DAY
+    return scd2.scd2_merge(history, current_station_attributes(spark, source_dir), day)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dockwright import jobs
-from dockwright.operators import audits, facts, gates, periods
+from dockwright.operators import asof, audits, cleaning, facts, gates, periods
 from tests.compare import assert_same
 
 CASES = {
@@ -41,6 +41,11 @@ CASES = {
     "membership_islands": (jobs.membership_islands, periods.MEMBERSHIP_ISLANDS_SQL),
     "membership_active_daily": (jobs.membership_active_daily, periods.MEMBERSHIP_ACTIVE_DAILY_SQL),
     "open_period_conflicts": (jobs.open_period_conflicts, periods.OPEN_PERIOD_CONFLICTS_SQL),
+    "station_version_asof": (jobs.station_version_asof, asof.STATION_VERSION_ASOF_SQL),
+    "member_plan_at_trip": (jobs.member_plan_at_trip, asof.MEMBER_PLAN_AT_TRIP_SQL),
+    "trips_quarantine": (jobs.trips_quarantine, cleaning.TRIPS_QUARANTINE_SQL),
+    "trips_dedupe": (jobs.trips_dedupe, cleaning.TRIPS_DEDUPE_SQL),
+    "daily_fact_clean": (jobs.daily_fact_clean, cleaning.DAILY_FACT_CLEAN_SQL),
 }
 
 
