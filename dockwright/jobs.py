@@ -317,3 +317,66 @@ def scd2_station_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     latest = history.agg(F.max("start_dttm")).first()[0]
     day = (latest.date() + dt.timedelta(days=1)) if latest else RUN_DAY
     return scd2.scd2_merge(history, current_station_attributes(spark, source_dir), day)
+
+
+# --- end-to-end loads -------------------------------------------------------------
+
+
+def warehouse_load(spark: SparkSession, source_dir: str, day: dt.date = RUN_DAY) -> DataFrame:
+    """Load ``day`` into a new warehouse under the checkpoint root; returns its fact rows."""
+    from dockwright.plans.warehouse import Warehouse, sources_from_folder
+    from dockwright.plans.warehouse import warehouse_load as load
+    from dockwright.session import work_dir
+
+    wh = Warehouse(work_dir(spark, "warehouse"))
+    return load(spark, sources_from_folder(spark, source_dir), wh, day)
+
+
+def backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill the schedule window into a new warehouse; returns the fact table."""
+    from dockwright.plans.warehouse import Warehouse, read_fact, sources_from_folder
+    from dockwright.plans.warehouse import backfill as run_backfill
+    from dockwright.session import work_dir
+
+    wh = Warehouse(work_dir(spark, "warehouse"))
+    run_backfill(spark, sources_from_folder(spark, source_dir), wh, FIRST_DAY, LAST_DAY)
+    return read_fact(spark, wh)
+
+
+def mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill the schedule window, then refresh the mart from the published days."""
+    from dockwright.plans.mart import mart_refresh as refresh
+    from dockwright.plans.warehouse import Warehouse, sources_from_folder
+    from dockwright.plans.warehouse import backfill as run_backfill
+    from dockwright.session import work_dir
+
+    root = work_dir(spark, "warehouse")
+    wh = Warehouse(root)
+    run_backfill(spark, sources_from_folder(spark, source_dir), wh, FIRST_DAY, LAST_DAY)
+    return refresh(spark, wh, f"{root}/_checkpoints/mart_refresh")
+
+
+# --- landing files and partitioned tables --------------------------------------------
+
+
+def csv_export(spark: SparkSession, source_dir: str, day: dt.date = RUN_DAY) -> DataFrame:
+    """Export ``day``'s trips as CSV shards into a new landing folder; returns the shards read back."""
+    from dockwright import schemas
+    from dockwright.session import work_dir
+    from dockwright.sources import files
+
+    folder = files.csv_export(
+        facts.day_slice(tables.trips(spark, source_dir), day), work_dir(spark, "landing"), day, shards=4
+    )
+    return files.read_csv(spark, folder, schemas.TRIPS)
+
+
+def partitioned_create(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip start times and station names in a new table partitioned by start day, read back."""
+    from dockwright.plans.warehouse import PARTITIONED_TRIPS
+    from dockwright.session import work_dir
+    from dockwright.sources import writes
+
+    target = work_dir(spark, "partitioned_table")
+    writes.partitioned_create(tables.trips(spark, source_dir), target)
+    return writes.read_partitioned(spark, target, PARTITIONED_TRIPS, "start_day")

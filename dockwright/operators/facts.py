@@ -207,6 +207,11 @@ def mart_day_slice(totals: DataFrame, day: dt.date | str) -> DataFrame:
     )
 
 
+def mart_day_slice_many(totals: DataFrame, days: DataFrame) -> DataFrame:
+    """The mart's rows for every day listed in ``days`` (a one-column ``trip_date`` frame)."""
+    return totals.join(days, "trip_date", "left_semi").select("trip_date", "number_of_trips_daily")
+
+
 def mart_day_slice_from_trips(trips: DataFrame, day: dt.date | str) -> DataFrame:
     """The mart's row for ``day`` computed straight from the raw trips."""
     return daily_totals(trips_on_days(trips, day))
