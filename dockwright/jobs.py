@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 from dockwright.operators import approx, asof, audits, cleaning, facts, gates, graph, learn, periods, scd2
 from dockwright.sources import tables
 
+# SQL (DuckDB) stating what the landing-file and partitioned-table jobs return.
+CSV_EXPORT_SQL = """
+SELECT * FROM trips WHERE CAST(timezone('UTC', start_date) AS DATE) = DATE '2018-01-02'
+"""
+
+PARTITIONED_CREATE_SQL = """
+SELECT start_date, start_station_name, CAST(timezone('UTC', start_date) AS DATE) AS start_day FROM trips
+"""
+
 # The daily load's schedule window and its sample run day.
 RUN_DAY = dt.date(2018, 1, 2)
 FIRST_DAY = dt.date(2018, 1, 1)

@@ -26,6 +26,14 @@ from dockwright.plans.warehouse import PUBLISHED_DAYS, Warehouse, read_fact
 from dockwright.sources.writes import read_partitioned, replace_days, table_exists
 
 
+# SQL (DuckDB) for the mart after the days 2018-01-01 to 2018-01-03 were published.
+MART_REFRESH_SQL = """
+SELECT CAST(timezone('UTC', start_date) AS DATE) AS trip_date, COUNT(trip_id) AS number_of_trips_daily
+FROM trips WHERE CAST(timezone('UTC', start_date) AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2018-01-03'
+GROUP BY 1
+"""
+
+
 def read_mart(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_partitioned(spark, wh.mart, schemas.DAILY_TOTALS, "trip_date").select(
         "trip_date", "number_of_trips_daily"

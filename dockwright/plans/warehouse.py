@@ -48,6 +48,24 @@ from dockwright.sources.writes import (
     with_start_day,
 )
 
+# SQL (DuckDB) for the fact rows a load of 2018-01-02 and a backfill of
+# 2018-01-01 to 2018-01-03 leave in the fact table.
+WAREHOUSE_LOAD_SQL = """
+SELECT CAST(timezone('UTC', start_date) AS DATE) AS trip_date, start_station_id,
+       COUNT(trip_id) AS total_trips, CAST(SUM(duration_sec) AS BIGINT) AS sum_duration_sec,
+       AVG(duration_sec) AS avg_duration_sec
+FROM trips WHERE CAST(timezone('UTC', start_date) AS DATE) = DATE '2018-01-02'
+GROUP BY 1, 2
+"""
+
+BACKFILL_SQL = """
+SELECT CAST(timezone('UTC', start_date) AS DATE) AS trip_date, start_station_id,
+       COUNT(trip_id) AS total_trips, CAST(SUM(duration_sec) AS BIGINT) AS sum_duration_sec,
+       AVG(duration_sec) AS avg_duration_sec
+FROM trips WHERE CAST(timezone('UTC', start_date) AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2018-01-03'
+GROUP BY 1, 2
+"""
+
 PUBLISHED_DAYS = T.StructType(
     [
         T.StructField("published_at", T.TimestampType()),
