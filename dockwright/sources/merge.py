@@ -40,34 +40,39 @@ def upsert_latest(
     ts_col: str = "start_date",
     day_col: str = "start_day",
 ) -> MergeCounts:
-    """Merge ``batch`` into the day-partitioned table at ``target``: update matched ids, insert new ones."""
+    """Merge ``batch`` into the day-partitioned table at ``target``: update matched ids, insert new ones.
+
+    The stored table is scanned only for its key column (to find where the
+    batch's ids live now); the partitions to rewrite are then read by a
+    static partition filter.
+    """
     spark = batch.sparkSession
     cols = [f.name for f in schema.fields]
     full = T.StructType(list(schema.fields) + [T.StructField(day_col, T.DateType())])
-    tagged = cut_lineage(
-        batch.select(*cols).withColumn("_has_key", F.col(key).isNotNull())
-    )
-    counts = tagged.groupBy("_has_key").count().collect()
-    by_flag = {r["_has_key"]: r["count"] for r in counts}
-    incoming = latest_per_trip(tagged.where("_has_key").drop("_has_key"), key, version)
-    incoming = incoming.withColumn(day_col, utc_day(ts_col))
+    counts = batch.agg(
+        F.count(key).alias("merged"), (F.count(F.lit(1)) - F.count(key)).alias("skipped")
+    ).first()
+    result = MergeCounts(counts["merged"], counts["skipped"])
+    incoming = latest_per_trip(batch.select(*cols).where(F.col(key).isNotNull()), key, version)
+    incoming = cut_lineage(incoming.withColumn(day_col, utc_day(ts_col)))
 
     if not table_exists(spark, target):
         replace_days(incoming, target, day_col)
-        return MergeCounts(by_flag.get(True, 0), by_flag.get(False, 0))
+        return result
 
     stored = read_partitioned(spark, target, full, day_col).select(*cols, day_col)
-    hits = stored.join(incoming.select(key), key, "left_semi")
-    touched = cut_lineage(
-        hits.select(day_col).unionByName(incoming.select(day_col)).distinct()
-    )
-    in_touched = stored.join(touched, stored[day_col].eqNullSafe(touched[day_col]), "left_semi")
+    hits = stored.select(key, day_col).join(incoming.select(key), key, "left_semi")
+    touched = {r[0] for r in hits.select(day_col).union(incoming.select(day_col)).distinct().collect()}
+    days = sorted(d for d in touched if d is not None)
+    in_touched = F.col(day_col).isin(days) if days else F.lit(False)
+    if None in touched:
+        in_touched = in_touched | F.col(day_col).isNull()
     # Incoming rows come last so that, on equal versions, a re-applied batch wins over itself.
-    merged = cut_lineage(latest_per_trip(in_touched.unionByName(incoming), key, version))
+    merged = cut_lineage(latest_per_trip(stored.where(in_touched).unionByName(incoming), key, version))
     replace_days(merged, target, day_col)
     # Partitions whose rows all moved to another day are cleared explicitly.
-    emptied = touched.join(merged.select(day_col).distinct(), day_col, "left_anti").collect()
-    for row in emptied:
-        if row[day_col] is not None:
-            day_partition_write(merged.limit(0), target, day_col, row[day_col])
-    return MergeCounts(by_flag.get(True, 0), by_flag.get(False, 0))
+    kept = {r[0] for r in merged.select(day_col).distinct().collect()}
+    for d in days:
+        if d not in kept:
+            day_partition_write(merged.limit(0), target, day_col, d)
+    return result
