@@ -89,3 +89,11 @@ def utc_wall_clock(ts: Column | str) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
         days=days, secs=secs.cast("decimal(18,6)")
     )
+
+
+def days_frame(spark, days, name: str = "trip_date"):
+    """A one-column DataFrame of the given days, built on the JVM (no Python rows)."""
+    values = [F.lit(as_date(d)) for d in days]
+    if not values:
+        return spark.range(0).select(F.lit(None).cast("date").alias(name))
+    return spark.range(1).select(F.explode(F.array(*values)).alias(name))

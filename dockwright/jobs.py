@@ -267,6 +267,11 @@ def trips_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.trips_dedupe(tables.trips(spark, source_dir))
 
 
+def quarantine_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the raw trips failing each validation rule (``reason``, ``rows``)."""
+    return cleaning.reason_counts(cleaning.trips_quarantine(tables.trips(spark, source_dir)))
+
+
 def daily_fact_clean(spark: SparkSession, source_dir: str, day: dt.date = RUN_DAY) -> DataFrame:
     """The daily fact of ``day`` over the latest version of each trip."""
     return cleaning.daily_fact_clean(tables.trips(spark, source_dir), day)
@@ -308,6 +313,11 @@ def station_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return learn.station_demand_forecast(tables.trips(spark, source_dir))
 
 
+def station_demand_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast accuracy on the last seven days held out, against naive forecasts."""
+    return learn.demand_backtest(tables.trips(spark, source_dir))
+
+
 def current_station_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalogue as dimension attributes; region name null when the key matches none."""
     s = tables.stations(spark, source_dir).alias("s")

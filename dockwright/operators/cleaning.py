@@ -40,6 +40,10 @@ UNION ALL SELECT trip_id, landed_at, 'end_before_start' FROM trips WHERE end_dat
 
 TRIPS_DEDUPE_SQL = "SELECT DISTINCT * FROM trips"
 
+QUARANTINE_REASON_COUNTS_SQL = f"""
+SELECT reason, COUNT(*) AS rows FROM ({TRIPS_QUARANTINE_SQL}) q GROUP BY reason
+"""
+
 DAILY_FACT_CLEAN_SQL = """
 WITH latest AS (
   SELECT * FROM trips WHERE trip_id IS NOT NULL

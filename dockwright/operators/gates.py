@@ -1,8 +1,8 @@
 """Row-count gates: a load publishes a day only when these pass.
 
-Each gate returns its verdict as a small DataFrame (``row_count``,
+Each gate returns its outcome as a small DataFrame (``row_count``,
 ``passed``) rather than raising, so a caller can report every failing day
-at once; ``require`` turns a verdict into an exception.
+at once; ``require`` turns an outcome into an exception.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwright.functions.dates import as_date
+from dockwright.functions.dates import as_date, days_frame
 
 DAY_COUNT_CHECK_SQL = """
 WITH fact AS (
@@ -39,7 +39,7 @@ def day_count_check(fact: DataFrame, days: Iterable[dt.date | str], date_col: st
     """One row per checked day: fact rows of that day and whether there are any."""
     wanted = sorted({as_date(d) for d in days})
     spark = fact.sparkSession
-    checked = spark.createDataFrame([(d,) for d in wanted], "check_day date")
+    checked = days_frame(spark, wanted, "check_day")
     counts = (
         fact.where(F.col(date_col).isin(wanted))
         .groupBy(F.col(date_col).alias("check_day"))
@@ -59,8 +59,8 @@ def table_count_check(table: DataFrame) -> DataFrame:
     )
 
 
-def require(verdict: DataFrame, what: str) -> None:
-    """Raise ``GateFailed`` listing every failed row of a gate verdict."""
-    failed = verdict.where(~F.col("passed")).limit(1000).collect()
+def require(outcome: DataFrame, what: str) -> None:
+    """Raise ``GateFailed`` listing every failed row of a gate outcome."""
+    failed = outcome.where(~F.col("passed")).limit(1000).collect()
     if failed:
         raise GateFailed(f"{what}: gate failed for {[r.asDict() for r in failed]}")

@@ -16,6 +16,10 @@ the same column without that limit:
 
 The partitioned result is checkpointed to the shared checkpoint folder, so
 the range shuffle runs once and the lineage is cut.
+
+Inputs of at most ``SMALL_INPUT_ROWS`` rows (measured with a count) fit in
+one task whatever their key distribution, so they take a plain window
+``LEAD`` instead and skip the fixed costs of the range path.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ from pyspark.sql import types as T
 
 from dockwright.session import cut_lineage
 
+# Row count up to which a plain window is used (one task can hold the largest key).
+SMALL_INPUT_ROWS = 2_000_000
+
 _PART = "__range_part"
 _HEAD = "__range_head"
 _TAIL = "__range_tail"
@@ -99,15 +106,21 @@ def with_next_value(
     order: Sequence[str],
     value: str,
     out: str,
+    small_input_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the next row in (keys, order) order within the same key.
 
     Ordering is ascending with nulls first on every column; null keys form
     one group.  The last row of each key gets null.  Rows tied on all order
     columns are interchangeable: the multiset of results does not depend on
-    how ties are broken.
+    how ties are broken.  ``small_input_rows`` overrides ``SMALL_INPUT_ROWS``
+    (0 always takes the range path).
     """
     keys, order = list(keys), list(order)
+    limit = SMALL_INPUT_ROWS if small_input_rows is None else small_input_rows
+    if limit > 0 and df.limit(limit + 1).count() <= limit:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return df.withColumn(out, F.lead(F.col(value)).over(w))
     sort_cols: list[Column] = [F.col(c).asc_nulls_first() for c in keys + order]
     ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
 

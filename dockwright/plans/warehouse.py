@@ -35,9 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwright import schemas
-from dockwright.functions.dates import as_date, days_between
+from dockwright.functions.dates import as_date, days_between, days_frame
 from dockwright.operators import facts, gates
-from dockwright.session import cut_lineage
 from dockwright.sources import tables
 from dockwright.sources.writes import (
     day_partition_write,
@@ -194,7 +193,8 @@ def _land_catalogues(spark: SparkSession, sources: Sources, wh: Warehouse, days:
 def _dimension(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     stations = spark.read.schema(schemas.STATIONS).parquet(wh.raw_stations)
     regions = spark.read.schema(schemas.REGIONS).parquet(wh.raw_regions)
-    dim = cut_lineage(facts.dimension_join(stations, regions))
+    # Reused for the gate and the write; recomputable from the raw tables.
+    dim = facts.dimension_join(stations, regions).persist()
     rejects = facts.dim_station_rejects(stations, regions)
     return dim, rejects
 
@@ -202,7 +202,7 @@ def _dimension(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFrame
 def _publish(spark: SparkSession, wh: Warehouse, days: list[dt.date]) -> None:
     if not days:
         return
-    rows = spark.createDataFrame([(d,) for d in days], "trip_date date").select(
+    rows = days_frame(spark, days, "trip_date").select(
         F.current_timestamp().alias("published_at"), "trip_date"
     )
     replace_days(rows, wh.published_days, "trip_date")
@@ -220,7 +220,7 @@ def warehouse_load(spark: SparkSession, sources: Sources, wh: Warehouse, day: dt
         raw_day.select("start_date", "start_station_name", "start_day"), wh.partitioned_trips, "start_day", d
     )
 
-    fact = cut_lineage(facts.daily_fact(raw_day.drop("start_day"), d))
+    fact = facts.daily_fact(raw_day.drop("start_day"), d).persist()
     dim, rejects = _dimension(spark, wh)
     gates.require(gates.day_count_check(fact, [d]), f"fact rows of {d}")
     gates.require(gates.table_count_check(dim), "station dimension")
@@ -229,6 +229,8 @@ def warehouse_load(spark: SparkSession, sources: Sources, wh: Warehouse, day: dt
     table_overwrite(dim, wh.dimension)
     table_overwrite(rejects, wh.dimension_rejects)
     _publish(spark, wh, [d])
+    fact.unpersist()
+    dim.unpersist()
     return read_fact(spark, wh).where(F.col("trip_date") == F.lit(d))
 
 
@@ -248,16 +250,18 @@ def backfill(
     raw = read_raw_trips(spark, wh).where(F.col("start_day").between(F.lit(days[0]), F.lit(days[-1])))
     replace_days(raw.select("start_date", "start_station_name", "start_day"), wh.partitioned_trips, "start_day")
 
-    fact = cut_lineage(facts.daily_fact(raw.drop("start_day"), days[0], days[-1]))
+    fact = facts.daily_fact(raw.drop("start_day"), days[0], days[-1]).persist()
     dim, rejects = _dimension(spark, wh)
     gates.require(gates.table_count_check(dim), "station dimension")
-    verdict = gates.day_count_check(fact, days).collect()
-    passed = sorted(r["check_day"] for r in verdict if r["passed"])
-    failed = sorted(r["check_day"] for r in verdict if not r["passed"])
+    outcome = gates.day_count_check(fact, days).collect()
+    passed = sorted(r["check_day"] for r in outcome if r["passed"])
+    failed = sorted(r["check_day"] for r in outcome if not r["passed"])
 
     if passed:
         replace_days(fact.where(F.col("trip_date").isin(passed)), wh.fact, "trip_date")
     table_overwrite(dim, wh.dimension)
     table_overwrite(rejects, wh.dimension_rejects)
     _publish(spark, wh, passed)
+    fact.unpersist()
+    dim.unpersist()
     return BackfillResult(published=passed, failed=failed)

@@ -174,15 +174,17 @@ def test_next_value_across_ranges_with_a_hot_key(spark):
         e = rnd.choice([None] + list(range(60)))
         data.append((k, s, e))
     df = spark.createDataFrame(data, "k int, s int, e int").repartition(5)
-    got = rows(with_next_value(df, ["k"], ["s", "e"], "s", "nxt"))
-    assert got == _brute_next(data)
+    expected = _brute_next(data)
+    assert rows(with_next_value(df, ["k"], ["s", "e"], "s", "nxt", small_input_rows=0)) == expected
+    assert rows(with_next_value(df, ["k"], ["s", "e"], "s", "nxt")) == expected
 
 
 def test_next_value_single_row_and_empty(spark):
     one = spark.createDataFrame([(1, 5, 6)], "k int, s int, e int")
-    assert rows(with_next_value(one, ["k"], ["s", "e"], "s", "nxt")) == Counter({(1, 5, 6, None): 1})
-    empty = one.limit(0)
-    assert with_next_value(empty, ["k"], ["s", "e"], "s", "nxt").count() == 0
+    for limit in (0, None):
+        got = with_next_value(one, ["k"], ["s", "e"], "s", "nxt", small_input_rows=limit)
+        assert rows(got) == Counter({(1, 5, 6, None): 1})
+        assert with_next_value(one.limit(0), ["k"], ["s", "e"], "s", "nxt", small_input_rows=limit).count() == 0
 
 
 def _brute_pairs(data):
@@ -318,9 +320,9 @@ def test_totals_and_gates(fixture_trips):
     totals = {r["trip_date"].day: r["number_of_trips_daily"] for r in facts.daily_totals(fixture_trips).collect()}
     assert totals == {1: 4, 2: 1}
     fact = facts.daily_fact(fixture_trips)
-    verdict = {r["check_day"].day: (r["row_count"], r["passed"])
+    outcome = {r["check_day"].day: (r["row_count"], r["passed"])
                for r in gates.day_count_check(fact, ["2018-01-01", "2018-01-03"]).collect()}
-    assert verdict == {1: (3, True), 3: (0, False)}
+    assert outcome == {1: (3, True), 3: (0, False)}
     with pytest.raises(gates.GateFailed):
         gates.require(gates.day_count_check(fact, ["2018-01-03"]), "day")
 

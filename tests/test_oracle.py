@@ -46,6 +46,7 @@ CASES = {
     "trips_quarantine": (jobs.trips_quarantine, cleaning.TRIPS_QUARANTINE_SQL),
     "trips_dedupe": (jobs.trips_dedupe, cleaning.TRIPS_DEDUPE_SQL),
     "daily_fact_clean": (jobs.daily_fact_clean, cleaning.DAILY_FACT_CLEAN_SQL),
+    "quarantine_reason_counts": (jobs.quarantine_reason_counts, cleaning.QUARANTINE_REASON_COUNTS_SQL),
 }
 
 
