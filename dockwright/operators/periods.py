@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from dockwright.functions.dates import as_date, format_day, plus_hours
 from dockwright.operators.facts import day_range
-from dockwright.operators.sequence import with_next_value
+from dockwright.operators.islands import label_islands
+from dockwright.operators.sequence import SMALL_INPUT_ROWS, with_next_value
 
 START, END = "start_dttm", "end_dttm"
 
@@ -275,7 +276,12 @@ def _pair_prefix(id_col: str) -> str:
 
 
 def period_islands(
-    df: DataFrame, key: str, start: str = START, end: str = END, tolerance_hours: int = 24
+    df: DataFrame,
+    key: str,
+    start: str = START,
+    end: str = END,
+    tolerance_hours: int = 24,
+    small_input_rows: int | None = None,
 ) -> DataFrame:
     """Merge one key's overlapping or nearly contiguous periods into islands of coverage.
 
@@ -284,28 +290,39 @@ def period_islands(
     key or start, or ending before they start, are left out.  Output: key,
     ``island_start``, ``island_end`` (null when any period is open) and
     ``periods`` (rows in the island).
+
+    Inputs up to ``small_input_rows`` rows (default
+    ``sequence.SMALL_INPUT_ROWS``; 0 forces the range path) use a window per
+    key; larger ones use ``islands.label_islands``, which splits a hot key
+    across tasks.
     """
     rows = df.where(
         F.col(key).isNotNull()
         & F.col(start).isNotNull()
         & (F.col(end).isNull() | (F.col(end) >= F.col(start)))
     ).select(key, start, end)
-    before = Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
-    prev_end = F.max(end).over(before)
-    prev_open = F.max(F.col(end).isNull().cast("int")).over(before)
-    starts_island = (
-        F.when(prev_open.isNull(), F.lit(1))
-        .when(prev_open == 1, F.lit(0))
-        .when(F.col(start) > plus_hours(prev_end, tolerance_hours), F.lit(1))
-        .otherwise(F.lit(0))
-    )
-    running = Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, 0)
-    labelled = rows.withColumn("_new", starts_island).withColumn("_island", F.sum("_new").over(running))
-    return labelled.groupBy(key, "_island").agg(
+    limit = SMALL_INPUT_ROWS if small_input_rows is None else small_input_rows
+    if limit > 0 and rows.limit(limit + 1).count() <= limit:
+        before = Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+        prev_end = F.max(end).over(before)
+        prev_open = F.max(F.col(end).isNull().cast("int")).over(before)
+        starts_island = (
+            F.when(prev_open.isNull(), F.lit(1))
+            .when(prev_open == 1, F.lit(0))
+            .when(F.col(start) > plus_hours(prev_end, tolerance_hours), F.lit(1))
+            .otherwise(F.lit(0))
+        )
+        running = Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, 0)
+        labelled = rows.withColumn("_new", starts_island).withColumn("_island", F.sum("_new").over(running))
+        island = [key, "_island"]
+    else:
+        labelled = label_islands(rows, key, start, end, dt.timedelta(hours=tolerance_hours))
+        island = [key, "_island_part", "_island_idx"]
+    return labelled.groupBy(*island).agg(
         F.min(start).alias("island_start"),
         F.when(F.count(F.lit(1)) == F.count(end), F.max(end)).alias("island_end"),
         F.count(F.lit(1)).alias("periods"),
-    ).drop("_island")
+    ).select(key, "island_start", "island_end", "periods")
 
 
 def active_keys_daily(

@@ -245,17 +245,34 @@ def _brute_islands(data, tol=dt.timedelta(hours=24)):
     return out
 
 
-def test_islands_match_brute_force(spark):
+@pytest.mark.parametrize("path", ["window", "ranges"])
+def test_islands_match_brute_force(spark, path):
     rnd = random.Random(9)
     base = dt.datetime(2018, 1, 1)
     data = []
-    for _ in range(300):
-        k = rnd.choice([1, 2, 3, 4, None])
-        s = None if rnd.random() < 0.03 else base + dt.timedelta(days=rnd.randrange(200), hours=rnd.choice([0, 6, 18]))
-        e = None if rnd.random() < 0.05 else (s or base) + dt.timedelta(days=rnd.randrange(-3, 20))
+    for _ in range(1500):
+        # Key 1 holds most rows, so on the range path it spans several ranges.
+        k = rnd.choice([1] * 8 + [2, 3, 4, None])
+        s = None if rnd.random() < 0.03 else base + dt.timedelta(days=rnd.randrange(900), hours=rnd.choice([0, 6, 18]))
+        e = None if rnd.random() < 0.01 else (s or base) + dt.timedelta(days=rnd.randrange(-3, 6))
         data.append((k, s, e))
+    df = spark.createDataFrame(data, "k int, start_dttm timestamp_ntz, end_dttm timestamp_ntz").repartition(3)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = rows(periods.period_islands(df, "k", small_input_rows=0 if path == "ranges" else None))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert got == _brute_islands(data)
+
+
+def test_islands_carry_across_many_ranges(spark):
+    # One long chain of touching periods for one key: a single island spread over every range.
+    base = dt.datetime(2018, 1, 1)
+    data = [(5, base + dt.timedelta(days=i), base + dt.timedelta(days=i, hours=30)) for i in range(400)]
+    data += [(6, base, None), (6, base + dt.timedelta(days=900), base + dt.timedelta(days=901))]
     df = spark.createDataFrame(data, "k int, start_dttm timestamp_ntz, end_dttm timestamp_ntz")
-    got = rows(periods.period_islands(df, "k"))
+    got = rows(periods.period_islands(df, "k", small_input_rows=0))
     assert got == _brute_islands(data)
 
 
