@@ -134,6 +134,22 @@ def name_collisions(
     return named.join(groups, "_folded").select(id_col, name_col, "n")
 
 
+def _absent(counts: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``counts`` (one per key, with ``n``) whose key ``present`` lacks.
+
+    ``n > 0`` is always true for a counted group; having it in the join
+    condition keeps the anti join above the aggregation (the optimizer
+    would otherwise push it below), so only one row per key value crosses
+    the join's shuffle instead of every row of the main table.
+    """
+    c, p = counts.alias("_c"), present.alias("_p")
+    cond = None
+    for k in keys:
+        eq = F.col(f"_c.{k}") == F.col(f"_p.{k}")
+        cond = eq if cond is None else cond & eq
+    return c.join(p, cond & (F.col("_c.n") > 0), "left_anti")
+
+
 def orphan_keys(main: DataFrame, check: DataFrame, key: str) -> DataFrame:
     """Non-null ``key`` values of ``main`` that ``check`` lacks, with ``n`` main rows each.
 
@@ -150,7 +166,7 @@ def orphan_keys(main: DataFrame, check: DataFrame, key: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     present = check.select(key).where(F.col(key).isNotNull())
-    return counts.join(present, key, "left_anti")
+    return _absent(counts, present, [key])
 
 
 def key_audit(
@@ -199,9 +215,7 @@ def trip_station_orphans(trips: DataFrame, stations: DataFrame) -> DataFrame:
         )
     ).where(F.col("station_id").isNotNull())
     counts = used.groupBy("role", "station_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(stations.select("station_id"), "station_id", "left_anti").select(
-        "role", "station_id", "n"
-    )
+    return _absent(counts, stations.select("station_id"), ["station_id"]).select("role", "station_id", "n")
 
 
 def trip_member_orphans(trips: DataFrame, members: DataFrame) -> DataFrame:
