@@ -73,7 +73,7 @@ def _encode(df: DataFrame, encoding: DataFrame, global_mean: float) -> DataFrame
     )
 
 
-def fit_duration_model(train: DataFrame, max_iter: int = 20, max_depth: int = 4):
+def fit_duration_model(train: DataFrame, max_iter: int = 12, max_depth: int = 4):
     """Fit the duration model on ``duration_examples`` rows; returns (model, encoding, mean)."""
     global_mean = train.agg(F.avg("label")).first()[0]
     encoding = _station_encoding(train)
@@ -90,14 +90,16 @@ def fit_duration_model(train: DataFrame, max_iter: int = 20, max_depth: int = 4)
                 labelCol="label",
                 maxIter=max_iter,
                 maxDepth=max_depth,
-                stepSize=0.05,
+                stepSize=0.1,
                 minInstancesPerNode=200,
                 subsamplingRate=0.8,
                 seed=7,
             ),
         ]
     )
-    model = pipeline.fit(_encode(train, encoding, global_mean))
+    encoded = _encode(train, encoding, global_mean).persist()
+    model = pipeline.fit(encoded)
+    encoded.unpersist()
     return model, encoding, global_mean
 
 
@@ -117,7 +119,7 @@ def trip_duration_model(trips: DataFrame, test_fraction: float = 0.2, seed: int
     Columns: split ('train' or 'test'), rows, rmse and baseline_rmse (on
     log(1 + seconds); the baseline predicts the training mean) and mae_sec.
     """
-    examples = duration_examples(trips)
+    examples = duration_examples(trips).persist()
     train, test = examples.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
     model, encoding, mean = fit_duration_model(train)
     scored_train = model.transform(_encode(train, encoding, mean))

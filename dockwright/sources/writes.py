@@ -17,7 +17,10 @@ table in the session catalog.
   day, and all copies read back with their day.
 
 Partition replacement touches only the partition folders being written, so a
-rerun of a day rewrites that day and nothing else.
+rerun of a day rewrites that day and nothing else.  Partitioned writes first
+rebalance the rows by the partition column (the ``rebalance`` hint), so each
+day is written as a few files; adaptive execution splits a day that holds a
+large share of the rows across several tasks.
 """
 
 from __future__ import annotations
@@ -58,9 +61,14 @@ def read_table(spark: SparkSession, target: str, schema: T.StructType | None = N
     return reader.parquet(target)
 
 
+def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write (few files per partition)."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def table_overwrite(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table with ``df`` (all partitions), creating it if missing."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if is_path(target):
@@ -71,6 +79,7 @@ def table_overwrite(df: DataFrame, target: str, partition_by: Sequence[str] = ()
 
 def table_append(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``df``'s rows without de-duplication, creating the table if missing."""
+    df = by_partition(df, partition_by)
     w = df.write.mode("append")
     if is_path(target):
         if partition_by:
@@ -119,6 +128,7 @@ def replace_days(df: DataFrame, target: str, date_col: str) -> None:
 
     Partitions of days without rows in ``df`` keep their contents.
     """
+    df = by_partition(df, [date_col])
     if is_path(target):
         (
             df.write.mode("overwrite")
