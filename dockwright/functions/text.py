@@ -11,9 +11,9 @@ CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI"
 
 
 def normalised_label(col: Column | str) -> Column:
-    """Trim surrounding white space and lower-case; null stays null."""
+    """Trim surrounding white space (any Unicode space) and lower-case; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def collation_key(col: Column | str, collation: str = CASE_ACCENT_INSENSITIVE) -> Column:

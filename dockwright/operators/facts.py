@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwright.functions.dates import (
@@ -34,8 +34,6 @@ from dockwright.functions.text import normalised_label
 
 # SQL (DuckDB dialect) stating what some of these models return; the test
 # suite runs it over the same Parquet tables and compares.
-UTC_DAY_SQL = "CAST(timezone('UTC', {col}) AS DATE)"
-
 DAILY_FACT_FOR_DAY_SQL = """
 SELECT CAST(timezone('UTC', start_date) AS DATE) AS trip_date, start_station_id,
        COUNT(trip_id) AS total_trips,
@@ -123,7 +121,7 @@ FROM members m LEFT JOIN per_member p ON m.member_id = p.member_id
 
 DAILY_TRIPS_BY_RIDER_TYPE_SQL = """
 SELECT CAST(timezone('UTC', start_date) AS DATE) AS trip_date,
-       lower(trim(subscriber_type)) AS rider_type, COUNT(*) AS trips
+       lower(regexp_replace(subscriber_type, '^\\s+|\\s+$', '', 'g')) AS rider_type, COUNT(*) AS trips
 FROM trips WHERE start_date IS NOT NULL GROUP BY 1, 2
 """
 
@@ -343,7 +341,7 @@ def daily_trips_by_rider_type(trips: DataFrame) -> DataFrame:
     )
 
 
-def extract_deadline(trip_date) -> "F.Column":
+def extract_deadline(trip_date: Column) -> Column:
     """When the scheduled load of ``trip_date`` runs: 05:00 UTC on the next day."""
     micros = (F.unix_date(trip_date).cast("long") + F.lit(1)) * F.lit(DAY_MICROS) + F.lit(
         5 * 3_600_000_000

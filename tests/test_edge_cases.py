@@ -357,3 +357,13 @@ def test_dimension_join_matches_text_exactly(spark):
     rejects = {(r["station_id"], r["reason"]) for r in facts.dim_station_rejects(stations, regions).collect()}
     assert rejects == {("s2", "unknown_region"), ("s3", "missing_region"), ("s4", "unknown_region"),
                        ("s6", "unknown_region"), ("s7", "unknown_region")}
+
+
+def test_rider_type_trims_any_white_space(spark):
+    t = dt.datetime(2018, 1, 1, 9, tzinfo=UTC)
+    data = [_trip(str(i), t, "s1", 10) for i in range(5)]
+    types = ["Subscriber", "subscriber ", "\tSUBSCRIBER ", "Customer", None]
+    data = [row[:10] + (ty,) + row[11:] for row, ty in zip(data, types)]
+    df = spark.createDataFrame(data, TRIPS)
+    got = {(r["rider_type"], r["trips"]) for r in facts.daily_trips_by_rider_type(df).collect()}
+    assert got == {("subscriber", 3), ("customer", 1), (None, 1)}
