@@ -10,7 +10,8 @@ day after the previous end.  The audits report:
   periods that overlap (end after the next start) or leave a break of more
   than 24 hours.  Only neighbours are compared.
 * ``period_inverted``: periods with no start or ending before they start.
-* ``period_overlap_pairs``: every overlapping pair of a key's periods.
+* ``period_overlap_pairs``: every overlapping pair of a key's periods, in
+  time proportional to the pairs.
 * ``period_islands``: a key's periods merged into continuous coverage.
 * ``active_keys_daily``: distinct keys covered on each day of a range.
 * ``open_period_conflicts``: keys with more than one open-ended period.
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from dockwright.functions.dates import as_date, format_day, plus_hours
 from dockwright.operators.facts import day_range
 from dockwright.operators.islands import label_islands
+from dockwright.operators.pairs import overlapping_pairs
 from dockwright.operators.sequence import SMALL_INPUT_ROWS, with_next_value
 
 START, END = "start_dttm", "end_dttm"
@@ -216,57 +218,26 @@ def open_period_conflicts(df: DataFrame, key: str, end: str = END) -> DataFrame:
     )
 
 
-def _month_index(col: str):
-    return F.year(col) * F.lit(12) + F.month(col) - F.lit(1)
-
-
 def period_overlap_pairs(
-    df: DataFrame, key: str, id_col: str, start: str = START, end: str = END
+    df: DataFrame,
+    key: str,
+    id_col: str,
+    start: str = START,
+    end: str = END,
+    small_input_rows: int | None = None,
 ) -> DataFrame:
     """Every pair of one key's periods that overlap, not only neighbours.
 
     Two periods overlap when each starts before the other ends (touching is
     not overlapping; an open end is later than any time).  Each pair is
-    reported once with ``<id>_a < <id>_b``.
-
-    Instead of pairing all periods of a key, each period is matched only
-    against the periods that start inside its own time span: periods are
-    laid over calendar-month bins, and a period is probed only in the bin of
-    its start.  The join key is (key, month), so a key with many periods is
-    spread over many join partitions; an open period spans up to the key's
-    last start.
+    reported once with ``<id>_a < <id>_b``.  The work is proportional to the
+    number of pairs found (see ``pairs.overlapping_pairs``): no key's
+    periods are paired wholesale.
     """
-    rows = df.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(
-        F.col(key), F.col(id_col).alias("id"), F.col(start).alias("s"), F.col(end).alias("e")
-    )
-    rows = rows.withColumn("sb", _month_index("s"))
-    last_start = rows.groupBy(key).agg(F.max("sb").alias("last_sb"))
-    cover_to = F.when(F.col("e").isNull(), F.col("last_sb")).otherwise(
-        F.greatest(_month_index("e"), F.col("sb"))
-    )
-    covers = (
-        rows.join(last_start, key)
-        .select(
-            F.col(key),
-            F.col("id").alias("c_id"),
-            F.col("s").alias("c_s"),
-            F.col("e").alias("c_e"),
-            F.explode(F.sequence(F.col("sb"), F.greatest(cover_to, F.col("sb")))).alias("bin"),
-        )
-    )
-    probes = rows.select(
-        F.col(key), F.col("id").alias("p_id"), F.col("s").alias("p_s"), F.col("e").alias("p_e"),
-        F.col("sb").alias("bin"),
-    )
-    earlier = (F.col("c_s") < F.col("p_s")) | ((F.col("c_s") == F.col("p_s")) & (F.col("c_id") < F.col("p_id")))
-    overlap = (F.col("p_e").isNull() | (F.col("c_s") < F.col("p_e"))) & (
-        F.col("c_e").isNull() | (F.col("p_s") < F.col("c_e"))
-    )
-    pairs = covers.join(probes, [key, "bin"]).where(earlier & overlap)
-    return pairs.select(
-        F.col(key),
-        F.least("c_id", "p_id").alias(f"{_pair_prefix(id_col)}_a"),
-        F.greatest("c_id", "p_id").alias(f"{_pair_prefix(id_col)}_b"),
+    prefix = _pair_prefix(id_col)
+    found = overlapping_pairs(df, key, id_col, start, end, small_input_rows)
+    return found.select(
+        key, F.col("id_a").alias(f"{prefix}_a"), F.col("id_b").alias(f"{prefix}_b")
     )
 
 

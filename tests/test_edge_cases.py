@@ -208,9 +208,28 @@ def test_overlap_pairs_match_brute_force(spark):
         e = None if rnd.random() < 0.1 else (s or base) + dt.timedelta(days=rnd.randrange(-5, 90))
         data.append((k, i, s, e))
     df = spark.createDataFrame(data, "k int, dw_membership_id int, start_dttm timestamp_ntz, end_dttm timestamp_ntz")
-    got = {tuple(r) for r in periods.period_overlap_pairs(df, "k", "dw_membership_id").collect()}
-    assert got == _brute_pairs(data)
-    assert periods.period_overlap_pairs(df, "k", "dw_membership_id").count() == len(got)
+    expected = _brute_pairs(data)
+    for limit in (None, 0):
+        found = periods.period_overlap_pairs(df, "k", "dw_membership_id", small_input_rows=limit)
+        got = [tuple(r) for r in found.collect()]
+        assert set(got) == expected
+        assert len(got) == len(expected)
+
+
+def test_overlap_pairs_ties_touching_and_open(spark):
+    base = dt.datetime(2018, 1, 1)
+    d = lambda n: base + dt.timedelta(days=n)
+    data = [
+        (1, 1, d(0), d(10)), (1, 2, d(0), d(10)),   # identical periods overlap
+        (1, 3, d(10), d(20)),                        # touches 1 and 2: no overlap
+        (1, 4, d(5), None),                          # open: overlaps 1, 2, 3 and later ones
+        (1, 5, d(30), d(31)), (1, 6, d(3), d(2)),    # an inverted period overlaps nothing after it
+        (2, 7, d(0), d(0)),                          # zero length
+    ]
+    df = spark.createDataFrame(data, "k int, dw_membership_id int, start_dttm timestamp_ntz, end_dttm timestamp_ntz")
+    for limit in (None, 0):
+        got = {tuple(r) for r in periods.period_overlap_pairs(df, "k", "dw_membership_id", small_input_rows=limit).collect()}
+        assert got == _brute_pairs(data)
 
 
 def _brute_islands(data, tol=dt.timedelta(hours=24)):
