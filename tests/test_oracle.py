@@ -67,3 +67,22 @@ def test_job_matches_sql_on_odd_rows(spark, name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     job, sql = CASES[name]
     assert_same(job(spark, folder), sql, folder)
+
+
+ZONE_SENSITIVE = [
+    "daily_fact", "daily_totals", "station_day_flow", "missed_by_daily_extract", "station_version_asof",
+    "member_plan_at_trip", "membership_report", "daily_trips_by_rider_type", "empty_days",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_job_matches_sql_in_another_session_zone(spark, name):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(job(spark, folder), sql, folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
