@@ -230,6 +230,11 @@ def membership_active_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def membership_plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan renewals and changes between members' consecutive membership periods."""
+    return periods.plan_changes(tables.memberships(spark, source_dir))
+
+
 def open_period_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members with more than one open-ended membership."""
     return periods.open_period_conflicts(tables.memberships(spark, source_dir), "dw_member_id")

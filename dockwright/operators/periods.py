@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwright.functions.dates import as_date, format_day, plus_hours
+from dockwright.functions.text import normalised_label
 from dockwright.operators.facts import day_range
 from dockwright.operators.islands import label_islands
 from dockwright.operators.pairs import overlapping_pairs
@@ -126,6 +127,22 @@ FROM days LEFT JOIN memberships m
 GROUP BY days.day
 """
 
+MEMBERSHIP_PLAN_CHANGES_SQL = """
+WITH n AS (
+  SELECT dw_member_id, dw_membership_id, plan, price_cents,
+         LEAD(dw_membership_id) OVER w AS next_membership_id,
+         LEAD(plan) OVER w AS next_plan,
+         LEAD(price_cents) OVER w AS next_price_cents,
+         LEAD(start_dttm) OVER w AS next_start
+  FROM memberships WHERE dw_member_id IS NOT NULL AND start_dttm IS NOT NULL
+  WINDOW w AS (PARTITION BY dw_member_id ORDER BY start_dttm, end_dttm NULLS FIRST, dw_membership_id))
+SELECT dw_member_id, dw_membership_id AS from_membership_id, next_membership_id AS to_membership_id,
+       plan AS from_plan, next_plan AS to_plan, CAST(next_start AS DATE) AS changed_on,
+       CASE WHEN lower(trim(plan)) IS NOT DISTINCT FROM lower(trim(next_plan)) THEN 'renewal' ELSE 'change' END AS kind,
+       next_price_cents - price_cents AS price_change_cents
+FROM n WHERE next_membership_id IS NOT NULL
+"""
+
 OPEN_PERIOD_CONFLICTS_SQL = """
 SELECT dw_member_id, COUNT(*) AS open_periods FROM memberships
 WHERE end_dttm IS NULL GROUP BY dw_member_id HAVING COUNT(*) >= 2
@@ -208,6 +225,40 @@ def period_inverted(
     )
 
 
+def plan_changes(
+    memberships: DataFrame,
+    key: str = "dw_member_id",
+    id_col: str = "dw_membership_id",
+    start: str = START,
+    end: str = END,
+) -> DataFrame:
+    """Each member's consecutive membership periods as transitions of plan.
+
+    Periods with a member and a start are ordered by start, end (nulls
+    first) and id; every period with a successor gives one row: the two
+    period ids, both plans as delivered, the day the next period starts,
+    ``kind`` ('renewal' when the plans match ignoring case and surrounding
+    spaces, else 'change') and the change of price.
+    """
+    rows = memberships.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(
+        key, id_col, start, end, "plan", "price_cents",
+        F.struct(F.col(id_col).alias("id"), F.col("plan").alias("plan"),
+                 F.col("price_cents").alias("price"), F.col(start).alias("start")).alias("_this"),
+    )
+    nxt = with_next_value(rows, [key], [start, end, id_col], "_this", "_next").where(F.col("_next").isNotNull())
+    same_plan = normalised_label("plan").eqNullSafe(normalised_label(F.col("_next.plan")))
+    return nxt.select(
+        key,
+        F.col(id_col).alias("from_membership_id"),
+        F.col("_next.id").alias("to_membership_id"),
+        F.col("plan").alias("from_plan"),
+        F.col("_next.plan").alias("to_plan"),
+        F.to_date(F.col("_next.start")).alias("changed_on"),
+        F.when(same_plan, F.lit("renewal")).otherwise(F.lit("change")).alias("kind"),
+        (F.col("_next.price") - F.col("price_cents")).alias("price_change_cents"),
+    )
+
+
 def open_period_conflicts(df: DataFrame, key: str, end: str = END) -> DataFrame:
     """Keys (null is one value) with at least two open-ended periods, and how many."""
     return (

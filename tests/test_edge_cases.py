@@ -386,3 +386,15 @@ def test_rider_type_trims_any_white_space(spark):
     df = spark.createDataFrame(data, TRIPS)
     got = {(r["rider_type"], r["trips"]) for r in facts.daily_trips_by_rider_type(df).collect()}
     assert got == {("subscriber", 3), ("customer", 1), (None, 1)}
+
+
+def test_next_value_carries_a_struct_on_both_paths(spark):
+    data = [(k, s, f"p{k}{s}") for k in (1, 1, 1, 2, 2, None) for s in range(40)]
+    df = spark.createDataFrame(data, "k int, s int, plan string")
+    df = df.selectExpr("k", "s", "named_struct('s', s, 'plan', plan) AS v")
+    expected = None
+    for limit in (None, 0):
+        got = rows(with_next_value(df, ["k"], ["s"], "v", "nxt", small_input_rows=limit).selectExpr("k", "s", "nxt.plan"))
+        expected = expected or got
+        assert got == expected
+    assert sum(1 for (k, s, p) in expected.elements() if p is None) == 3  # the last row of keys 1, 2 and null

@@ -41,6 +41,7 @@ CASES = {
     "membership_islands": (jobs.membership_islands, periods.MEMBERSHIP_ISLANDS_SQL),
     "membership_active_daily": (jobs.membership_active_daily, periods.MEMBERSHIP_ACTIVE_DAILY_SQL),
     "open_period_conflicts": (jobs.open_period_conflicts, periods.OPEN_PERIOD_CONFLICTS_SQL),
+    "membership_plan_changes": (jobs.membership_plan_changes, periods.MEMBERSHIP_PLAN_CHANGES_SQL),
     "station_version_asof": (jobs.station_version_asof, asof.STATION_VERSION_ASOF_SQL),
     "member_plan_at_trip": (jobs.member_plan_at_trip, asof.MEMBER_PLAN_AT_TRIP_SQL),
     "trips_quarantine": (jobs.trips_quarantine, cleaning.TRIPS_QUARANTINE_SQL),
