@@ -99,6 +99,12 @@ def station_day_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.station_day_flow(tables.trips(spark, source_dir))
 
 
+def station_rebalancing_need(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net change of bikes per catalogue station against its docks."""
+    flow = facts.station_day_flow(tables.trips(spark, source_dir))
+    return facts.station_rebalancing_need(flow, tables.stations(spark, source_dir))
+
+
 def top_start_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten busiest start stations."""
     return facts.top_start_stations(tables.trips(spark, source_dir), 10)

@@ -102,6 +102,20 @@ SELECT station_id, day, CAST(SUM(dep) AS BIGINT) AS departures,
 FROM moves GROUP BY 1, 2
 """
 
+STATION_REBALANCING_NEED_SQL = """
+WITH moves AS (
+  SELECT start_station_id AS station_id, CAST(timezone('UTC', start_date) AS DATE) AS day, 1 AS dep, 0 AS arr
+  FROM trips WHERE start_station_id IS NOT NULL AND start_date IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, CAST(timezone('UTC', end_date) AS DATE), 0, 1
+  FROM trips WHERE end_station_id IS NOT NULL AND end_date IS NOT NULL),
+flow AS (
+  SELECT station_id, day, SUM(arr) - SUM(dep) AS net FROM moves GROUP BY 1, 2)
+SELECT f.station_id, f.day, CAST(f.net AS BIGINT) AS net, s.capacity,
+       CASE WHEN s.capacity > 0 THEN f.net / s.capacity END AS net_share_of_capacity
+FROM flow f JOIN stations s ON s.station_id = f.station_id
+"""
+
 TOP_START_STATIONS_SQL = """
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY n DESC, station_id ASC) AS INTEGER) AS rank,
        station_id, n AS trips
@@ -292,6 +306,26 @@ def station_day_flow(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_rebalancing_need(flow: DataFrame, stations: DataFrame) -> DataFrame:
+    """Daily net change of bikes at catalogue stations against their docks.
+
+    ``flow`` is ``station_day_flow`` output.  One row per catalogue station
+    and day with movements: ``net`` (arrivals - departures), ``capacity``
+    and ``net_share_of_capacity`` (null without a positive capacity); a
+    large negative share means the station tends to empty over the day, a
+    large positive one that it fills up.  The catalogue side is small and is
+    joined by station id.
+    """
+    cap = stations.select("station_id", "capacity")
+    return flow.join(cap, "station_id").select(
+        "station_id",
+        "day",
+        "net",
+        "capacity",
+        F.when(F.col("capacity") > 0, F.col("net") / F.col("capacity")).alias("net_share_of_capacity"),
+    )
+
+
 def top_start_stations(trips: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest start stations: rank, station id and trip rows.
 

@@ -20,6 +20,7 @@ CASES = {
     "region_daily_trips": (jobs.region_daily_trips, facts.REGION_DAILY_TRIPS_SQL),
     "station_day_flow": (jobs.station_day_flow, facts.STATION_DAY_FLOW_SQL),
     "top_start_stations": (jobs.top_start_stations, facts.TOP_START_STATIONS_SQL),
+    "station_rebalancing_need": (jobs.station_rebalancing_need, facts.STATION_REBALANCING_NEED_SQL),
     "member_trip_summary": (jobs.member_trip_summary, facts.MEMBER_TRIP_SUMMARY_SQL),
     "daily_trips_by_rider_type": (jobs.daily_trips_by_rider_type, facts.DAILY_TRIPS_BY_RIDER_TYPE_SQL),
     "missed_by_daily_extract": (jobs.missed_by_daily_extract, facts.MISSED_BY_DAILY_EXTRACT_SQL),
