@@ -65,10 +65,15 @@ def dimension_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_station_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stations the dimension drops, with the reason."""
-    return facts.dim_station_rejects(
-        tables.stations(spark, source_dir), tables.regions(spark, source_dir)
-    )
+    """Stations the dimension drops, with the reason, stored beside the dimension and read back."""
+    from dockwright.session import work_dir
+    from dockwright.sources import writes
+
+    stations, regions = tables.stations(spark, source_dir), tables.regions(spark, source_dir)
+    root = work_dir(spark, "dwh")
+    writes.table_overwrite(facts.dimension_join(stations, regions), f"{root}/dim_stations")
+    writes.table_overwrite(facts.dim_station_rejects(stations, regions), f"{root}/dim_station_rejects")
+    return writes.read_table(spark, f"{root}/dim_station_rejects")
 
 
 def day_count_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -269,8 +274,18 @@ def member_plan_at_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trips_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failed validation rules of raw trips, one row per rule and row."""
-    return cleaning.trips_quarantine(tables.trips(spark, source_dir))
+    """Raw trips split into a clean and a quarantine table; the quarantined rows, one per failed rule.
+
+    The reason counts are returned by ``cleaning.quarantine_trips`` and also
+    registered as ``quarantine_reason_counts``.
+    """
+    from dockwright.session import work_dir
+    from dockwright.sources import writes
+
+    root = work_dir(spark, "trips_quarantine")
+    cleaning.quarantine_trips(tables.trips(spark, source_dir), f"{root}/clean", f"{root}/quarantine")
+    stored = writes.read_table(spark, f"{root}/quarantine")
+    return stored.select("trip_id", "landed_at", F.explode("reasons").alias("reason"))
 
 
 def trips_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:

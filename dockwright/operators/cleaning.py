@@ -91,6 +91,27 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
     return rows.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def quarantine_trips(
+    trips: DataFrame,
+    clean_target: str,
+    quarantine_target: str,
+    rules: list[tuple[str, str | Column]] = TRIP_RULES,
+) -> DataFrame:
+    """Write valid rows to ``clean_target`` and failing rows, with reasons, to ``quarantine_target``.
+
+    The rules are evaluated once: the tagged rows are checkpointed and both
+    tables are written from them.  Returns the rows per failed reason (from
+    the stored quarantine table), the report a load prints beside it.
+    """
+    from dockwright.session import cut_lineage
+    from dockwright.sources.writes import read_table, table_overwrite
+
+    tagged = cut_lineage(trips.withColumn("reasons", _failed_reasons(rules)))
+    table_overwrite(tagged.where(F.size("reasons") == 0).drop("reasons"), clean_target)
+    table_overwrite(tagged.where(F.size("reasons") > 0), quarantine_target)
+    return reason_counts(read_table(trips.sparkSession, quarantine_target))
+
+
 def trips_dedupe(trips: DataFrame) -> DataFrame:
     """Each distinct trips row once; rows equal in every column (nulls equal) are repeats."""
     return trips.distinct()

@@ -224,3 +224,16 @@ def test_streams_survive_a_restart(spark, scratch_dir, small_dir):
     assert first.count() == expected_ids == first.select("trip_id").distinct().count()
     earliest = trips.groupBy("trip_id").agg(F.min("landed_at").alias("m"))
     assert first.join(earliest, "trip_id").where("landed_at <> m").count() == 0
+
+
+def test_quarantine_splits_rows_and_counts_reasons(spark, scratch_dir, small_dir):
+    from dockwright.operators import cleaning
+
+    trips = tables.trips(spark, small_dir)
+    counts = {r["reason"]: r["rows"] for r in cleaning.quarantine_trips(
+        trips, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine").collect()}
+    clean = writes.read_table(spark, f"{scratch_dir}/clean")
+    bad = writes.read_table(spark, f"{scratch_dir}/quarantine")
+    assert clean.count() + bad.count() == trips.count()
+    assert counts == {r["reason"]: r["rows"] for r in cleaning.reason_counts(cleaning.trips_quarantine(trips)).collect()}
+    assert rows(clean) == rows(trips.exceptAll(bad.drop("reasons")))
