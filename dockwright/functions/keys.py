@@ -1,11 +1,10 @@
-"""Column-name tests and null-safe comparisons used by the audits."""
+"""Column-name tests used by the key audits."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def is_warehouse_key(name: str) -> bool:
@@ -23,18 +22,3 @@ def shared_key_columns(
     """Key columns present, with the same spelling, in both tables (main's column order)."""
     check_cols = set(check.columns)
     return [c for c in main.columns if is_key(c) and c in check_cols]
-
-
-def as_columns(cols: str | Column | Iterable[str | Column]) -> list[Column]:
-    if isinstance(cols, (str, Column)):
-        cols = [cols]
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
-    """Join condition that treats two nulls as equal, column by column."""
-    cond = None
-    for n in names:
-        c = left[n].eqNullSafe(right[n])
-        cond = c if cond is None else cond & c
-    return cond

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwright.functions.keys import is_warehouse_key, shared_key_columns
-from dockwright.functions.text import CASE_ACCENT_INSENSITIVE
+from dockwright.functions.text import CASE_ACCENT_INSENSITIVE, collation_key
 
 TRIP_ID_DUPLICATES_SQL = """
 SELECT trip_id FROM trips GROUP BY trip_id HAVING COUNT(*) >= 2
@@ -109,7 +109,7 @@ def duplicate_keys(
     for n in names:
         c = F.col(n)
         if collation is not None and isinstance(df.schema[n].dataType, T.StringType):
-            c = F.collate(c, collation)
+            c = collation_key(c, collation)
         group.append(c.alias(n))
     counted = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     return counted if with_count else counted.drop("n")
@@ -126,7 +126,7 @@ def name_collisions(
     Returns the id, the name unchanged and ``n``, the size of its group.
     """
     named = df.where(F.col(name_col).isNotNull()).select(
-        id_col, name_col, F.collate(F.col(name_col), collation).alias("_folded")
+        id_col, name_col, collation_key(name_col, collation).alias("_folded")
     )
     groups = (
         named.groupBy("_folded").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)

@@ -1,7 +1,7 @@
 """Validation and de-duplication of raw trip deliveries.
 
-* ``trips_quarantine`` / ``split_trips``: rule checks with one reason per
-  failed rule; valid rows and quarantined rows go to separate tables.
+* ``trips_quarantine`` / ``quarantine_trips``: rule checks with one reason
+  per failed rule; valid rows and quarantined rows go to separate tables.
 * ``trips_dedupe``: drop exact repeats (batches loaded more than once).
 * ``latest_per_trip``: one row per trip id, the latest delivery winning.
 * ``daily_fact_clean``: the daily fact on the latest version of each trip.
@@ -70,22 +70,8 @@ def trips_quarantine(trips: DataFrame, rules: list[tuple[str, str | Column]] = T
     )
 
 
-def split_trips(
-    trips: DataFrame, rules: list[tuple[str, str | Column]] = TRIP_RULES
-) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantined)``: rows failing no rule, and every row with its failed reasons.
-
-    The quarantined side keeps all trip columns plus ``reasons`` (an array),
-    so it can be stored beside the clean table and repaired later.
-    """
-    tagged = trips.withColumn("reasons", _failed_reasons(rules))
-    valid = tagged.where(F.size("reasons") == 0).drop("reasons")
-    bad = tagged.where(F.size("reasons") > 0)
-    return valid, bad
-
-
 def reason_counts(quarantined: DataFrame) -> DataFrame:
-    """Rows per failed reason, from ``trips_quarantine`` output or ``split_trips``' bad side."""
+    """Rows per failed reason, from ``trips_quarantine`` output or a stored quarantine table."""
     col = "reason" if "reason" in quarantined.columns else None
     rows = quarantined if col else quarantined.select(F.explode("reasons").alias("reason"))
     return rows.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

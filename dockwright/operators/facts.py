@@ -224,11 +224,6 @@ def mart_day_slice_many(totals: DataFrame, days: DataFrame) -> DataFrame:
     return totals.join(days, "trip_date", "left_semi").select("trip_date", "number_of_trips_daily")
 
 
-def mart_day_slice_from_trips(trips: DataFrame, day: dt.date | str) -> DataFrame:
-    """The mart's row for ``day`` computed straight from the raw trips."""
-    return daily_totals(trips_on_days(trips, day))
-
-
 def _region_match(stations: DataFrame, regions: DataFrame):
     # Text match: the station's region key must equal the decimal text of the
     # region id character for character ('03', ' 3' and 'n/a' match nothing).
