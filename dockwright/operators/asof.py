@@ -84,19 +84,32 @@ def station_version_asof(trips: DataFrame, versions: DataFrame) -> DataFrame:
     return _latest_valid(matched, keys, "dw_station_id", "_vs", "dw_station_id")
 
 
+def _month_index(day_col):
+    return F.year(day_col) * F.lit(12) + F.month(day_col) - F.lit(1)
+
+
 def member_plan_at_trip(trips: DataFrame, members: DataFrame, memberships: DataFrame) -> DataFrame:
     """For each distinct (trip_id, start_date, member_id): the plan held on the trip's day.
 
     Candidates are the membership periods of every member record carrying
     the trip's natural member id.  A period is valid when its start day is
     on or before the trip's UTC day and its end day (if any) on or after.
-    Members and memberships grow with the data, so they are joined by key
-    (shuffle joins that adaptive execution may split when a member is hot).
+
+    Members and memberships grow with the data, so they are joined by key.
+    Each period is laid over the calendar months it covers within the trips'
+    months, and trips join on (member id, month): a trip meets only periods
+    covering its month, and one member's trips spread over as many join keys
+    as months.
     """
     keys = ["trip_id", "start_date", "member_id"]
     t = trips.where(
         F.col("trip_id").isNotNull() & F.col("start_date").isNotNull() & F.col("member_id").isNotNull()
     ).select(*keys, utc_day("start_date").alias("_day"))
+    t = t.withColumn("_month", _month_index(F.col("_day")))
+    span = t.agg(F.min("_month"), F.max("_month")).first()
+    if span[0] is None:
+        return t.select(*keys, F.lit(None).cast("string").alias("plan")).limit(0)
+    first_month, last_month = int(span[0]), int(span[1])
     periods = (
         members.select(F.col("dw_member_id"), F.col("member_id").alias("_member"))
         .join(memberships.where(F.col("start_dttm").isNotNull()), "dw_member_id")
@@ -108,9 +121,14 @@ def member_plan_at_trip(trips: DataFrame, members: DataFrame, memberships: DataF
             F.to_date("start_dttm").alias("_pd0"),
             F.to_date("end_dttm").alias("_pd1"),
         )
+        .where(F.col("_pd1").isNull() | (F.col("_pd1") >= F.col("_pd0")))
     )
+    lo = F.greatest(_month_index(F.col("_pd0")), F.lit(first_month))
+    hi = F.least(F.coalesce(_month_index(F.col("_pd1")), F.lit(last_month)), F.lit(last_month))
+    periods = periods.where(lo <= hi).withColumn("_pmonth", F.explode(F.sequence(lo, hi)))
     valid = (
         (F.col("_member") == F.col("member_id"))
+        & (F.col("_pmonth") == F.col("_month"))
         & (F.col("_pd0") <= F.col("_day"))
         & (F.col("_pd1").isNull() | (F.col("_day") <= F.col("_pd1")))
     )

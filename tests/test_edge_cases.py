@@ -398,3 +398,42 @@ def test_next_value_carries_a_struct_on_both_paths(spark):
         expected = expected or got
         assert got == expected
     assert sum(1 for (k, s, p) in expected.elements() if p is None) == 3  # the last row of keys 1, 2 and null
+
+
+def test_member_plan_at_trip_matches_brute_force(spark):
+    from dockwright.operators.asof import member_plan_at_trip
+    from dockwright.schemas import MEMBERS, MEMBERSHIPS
+
+    rnd = random.Random(4)
+    members = [(1, 100), (2, 100), (3, 200), (4, 300)]  # member 100 has two records
+    periods = []
+    for pid in range(60):
+        dw = rnd.choice([1, 2, 3, 4, 9])
+        s = None if rnd.random() < 0.05 else dt.datetime(2017, 6, 1) + dt.timedelta(days=rnd.randrange(400), hours=rnd.choice([0, 18]))
+        e = None if rnd.random() < 0.2 else (s or dt.datetime(2018, 1, 1)) + dt.timedelta(days=rnd.randrange(-10, 120))
+        periods.append((pid, dw, rnd.choice(["Annual", "Monthly", " monthly", None]), s, e, 100))
+    trips = []
+    for i in range(300):
+        start = dt.datetime(2018, 1, 1, tzinfo=UTC) + dt.timedelta(hours=rnd.randrange(24 * 150))
+        trips.append(_trip(f"t{i % 250}", start, "s1", 10)[:11] + (rnd.choice([100, 200, 300, 400, None]),) + _trip("x", start, "s", 1)[12:])
+    m_df = spark.createDataFrame([(a, b, None, None, None, None, None) for a, b in members], MEMBERS)
+    p_df = spark.createDataFrame(periods, MEMBERSHIPS)
+    t_df = spark.createDataFrame(trips, TRIPS)
+    got = {(r["trip_id"], r["start_date"], r["member_id"]): r["plan"] for r in member_plan_at_trip(t_df, m_df, p_df).collect()}
+
+    expected = {}
+    for t in trips:
+        tid, start, mid = t[0], t[2], t[11]
+        if tid is None or start is None or mid is None:
+            continue
+        day = start.astimezone(UTC).date()
+        dws = {dw for dw, m in members if m == mid}
+        best = None
+        for pid, dw, plan, s, e, _ in periods:
+            if dw in dws and s is not None and s.date() <= day and (e is None or day <= e.date()):
+                rank = (s, -pid)
+                if best is None or rank > best[0]:
+                    best = (rank, plan)
+        expected[(tid, start.replace(tzinfo=None), mid)] = best[1] if best else None
+    got = {(k[0], k[1].replace(tzinfo=None) if k[1].tzinfo else k[1], k[2]): v for k, v in got.items()}
+    assert got == expected
