@@ -237,3 +237,42 @@ def test_quarantine_splits_rows_and_counts_reasons(spark, scratch_dir, small_dir
     assert clean.count() + bad.count() == trips.count()
     assert counts == {r["reason"]: r["rows"] for r in cleaning.reason_counts(cleaning.trips_quarantine(trips)).collect()}
     assert rows(clean) == rows(trips.exceptAll(bad.drop("reasons")))
+
+
+def test_jdbc_extract_reads_in_ranges_and_dumps_exactly(spark, scratch_dir):
+    # A stand-in for the database: serves the station rows and records how it was asked.
+    stations = _stations(spark).withColumn("dock_no", F.col("station_id").cast("long"))
+    calls = []
+
+    def read(url, table=None, query=None, **ranges):
+        calls.append((url, table, query, ranges))
+        if query is not None:
+            return stations.agg(F.min("dock_no").alias("lo"), F.max("dock_no").alias("hi"))
+        return stations
+
+    back = files.jdbc_extract(
+        spark, "jdbc:example://db/apps", "stations", f"{scratch_dir}/dump",
+        split_column="dock_no", num_partitions=3, schema=schemas.STATIONS, read=read,
+    )
+    assert calls[0][2] == "SELECT MIN(dock_no) AS lo, MAX(dock_no) AS hi FROM stations"
+    assert calls[1][1] == "stations"
+    assert calls[1][3] == {"column": "dock_no", "lowerBound": 1, "upperBound": 6, "numPartitions": 3}
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, _stations(spark).collect()))
+
+
+def test_broadcast_only_under_the_row_limit(spark):
+    from dockwright.functions.sizing import broadcast_if_small
+
+    small = spark.range(10)
+    big_side = spark.range(100000).withColumnRenamed("id", "k")
+    joined_small = big_side.join(broadcast_if_small(small, 100), big_side.k == small.id)
+    joined_capped = big_side.join(broadcast_if_small(small, 5), big_side.k == small.id)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in joined_capped._jdf.queryExecution().executedPlan().toString()
+        assert joined_small.count() == joined_capped.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
