@@ -60,7 +60,7 @@ def table_count_check(table: DataFrame) -> DataFrame:
 
 
 def require(outcome: DataFrame, what: str) -> None:
-    """Raise ``GateFailed`` listing every failed row of a gate outcome."""
-    failed = outcome.where(~F.col("passed")).limit(1000).collect()
+    """Raise ``GateFailed`` listing every failed row of a gate outcome (one row per checked day)."""
+    failed = outcome.where(~F.col("passed")).collect()
     if failed:
         raise GateFailed(f"{what}: gate failed for {[r.asDict() for r in failed]}")
