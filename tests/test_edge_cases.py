@@ -437,3 +437,23 @@ def test_member_plan_at_trip_matches_brute_force(spark):
         expected[(tid, start.replace(tzinfo=None), mid)] = best[1] if best else None
     got = {(k[0], k[1].replace(tzinfo=None) if k[1].tzinfo else k[1], k[2]): v for k, v in got.items()}
     assert got == expected
+
+
+def test_range_paths_agree_with_window_paths_on_dirty_tables(spark):
+    import os
+
+    from dockwright.sources import tables
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    m = tables.memberships(spark, folder)
+    base = m.select("dw_member_id", "start_dttm", "end_dttm")
+    keys, order = ["dw_member_id"], ["start_dttm", "end_dttm"]
+    assert rows(with_next_value(base, keys, order, "start_dttm", "n")) == rows(
+        with_next_value(base, keys, order, "start_dttm", "n", small_input_rows=0)
+    )
+    assert rows(periods.period_islands(m, "dw_member_id")) == rows(
+        periods.period_islands(m, "dw_member_id", small_input_rows=0)
+    )
+    assert rows(periods.period_overlap_pairs(m, "dw_member_id", "dw_membership_id")) == rows(
+        periods.period_overlap_pairs(m, "dw_member_id", "dw_membership_id", small_input_rows=0)
+    )
