@@ -60,9 +60,27 @@ def _micros(arr: pa.Array) -> np.ndarray:
     return pc.fill_null(ints, OPEN).to_numpy(zero_copy_only=False)
 
 
-def _keys_as_text(arr: pa.Array) -> list:
-    # Keys are compared for equality only; their text form (null stays None) is enough.
-    return arr.cast(pa.string()).to_pylist()
+def _key_text(arr: pa.Array, i: int):
+    """One key as text (null stays None): the form summaries and carries compare."""
+    return arr.slice(i, 1).cast(pa.string())[0].as_py()
+
+
+def _same_as_previous(keys: pa.Array, prev_text, has_prev: bool) -> np.ndarray:
+    """Element-wise null-safe: key equals the key of the row before it.
+
+    Row 0 is compared with ``prev_text`` (the previous batch's last key) when
+    ``has_prev``; otherwise it starts a new key.
+    """
+    n = len(keys)
+    same = np.zeros(n, dtype=bool)
+    if n > 1:
+        a, b = keys.slice(1), keys.slice(0, n - 1)
+        eq = pc.fill_null(pc.equal(a, b), False)
+        both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+        same[1:] = pc.or_(eq, both_null).to_numpy(zero_copy_only=False)
+    if n and has_prev:
+        same[0] = _key_text(keys, 0) == prev_text
+    return same
 
 
 class _Unset:
@@ -72,12 +90,6 @@ class _Unset:
 _UNSET = _Unset()
 
 
-def _same_as_previous(keys: list, prev) -> np.ndarray:
-    """Element-wise: key equals the key of the row before it (``prev`` before row 0)."""
-    shifted = [prev] + keys[:-1]
-    return np.fromiter((a == b for a, b in zip(keys, shifted)), dtype=bool, count=len(keys))
-
-
 class _RangeScan:
     """Walks one sorted range batch by batch with vectorised steps, carrying the running state."""
 
@@ -94,11 +106,11 @@ class _RangeScan:
         self.first_last_break_start = None
         self.first_max_end = None
 
-    def step(self, keys: list, starts: np.ndarray, ends: np.ndarray):
+    def step(self, keys: pa.Array, starts: np.ndarray, ends: np.ndarray):
         n = len(keys)
-        same = _same_as_previous(keys, self.key) if self.key is not _UNSET else np.r_[False, _same_as_previous(keys, None)[1:]]
+        same = _same_as_previous(keys, self.key, self.key is not _UNSET)
         if self.key is _UNSET:
-            self.first_key = keys[0]
+            self.first_key = _key_text(keys, 0)
             self.first_start = int(starts[0])
         seg = np.cumsum(~same)  # segment number within the batch (0 = continues the last key)
         # Running maximum of the end within each segment, seeded by the carried maximum.
@@ -142,7 +154,7 @@ class _RangeScan:
             self.in_first = False
             self.carry_done = True
 
-        self.key = keys[-1]
+        self.key = _key_text(keys, n - 1)
         self.idx = int(idxs[-1])
         self.run_max = int(cm[-1])
         return idxs, carried
@@ -156,9 +168,8 @@ def _summarise(key: str, start: str, end: str, tol: int):
         for b in batches:
             if b.num_rows == 0:
                 continue
-            keys = _keys_as_text(b.column(key))
-            scan.step(keys, _micros(b.column(start)), _micros(b.column(end)))
-            last_key = keys[-1]
+            scan.step(b.column(key), _micros(b.column(start)), _micros(b.column(end)))
+            last_key = scan.key
         if last_key is _UNSET:
             return
         yield pa.RecordBatch.from_pylist(
@@ -226,8 +237,7 @@ def _label(key: str, start: str, end: str, tol: int, carries: dict[int, tuple]):
         for b in batches:
             if b.num_rows == 0:
                 continue
-            keys = _keys_as_text(b.column(key))
-            idxs, carried = scan.step(keys, _micros(b.column(start)), _micros(b.column(end)))
+            idxs, carried = scan.step(b.column(key), _micros(b.column(start)), _micros(b.column(end)))
             island_part = np.where(carried, carry[2] if carry else part, part).astype(np.int32)
             island_idx = np.where(carried, carry[3] if carry else 0, idxs).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
