@@ -7,8 +7,11 @@ label changes.  The component of a node is then the smallest station id
 (binary text order) reachable from it.
 
 Each round is a join of the distinct edges with the labels and one
-aggregation; labels are checkpointed to the shared checkpoint folder every
-round so lineage stays short and a lost executor replays one round at most.
+aggregation, followed by a pointer jump (a node also takes the label of its
+label), so long chains converge in about logarithmically many rounds instead
+of one round per hop.  Labels are checkpointed to the shared checkpoint
+folder every round so lineage stays short and a lost executor replays one
+round at most.
 """
 
 from __future__ import annotations
@@ -48,11 +51,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("offer"))
+        stepped = labels.join(offered, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+            (F.col("offer") < F.col("label")).alias("_changed"),
+        )
+        # Pointer jump: take the label of the node named by the label.
+        parents = labels.select(F.col("node").alias("_parent"), F.col("label").alias("_parent_label"))
         updated = cut_lineage(
-            labels.join(offered, "node", "left").select(
+            stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
                 "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_changed"),
+                F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
+                (F.col("_changed") | (F.col("_parent_label") < F.col("label"))).alias("_changed"),
             )
         )
         changed = updated.where(F.col("_changed")).limit(1).count()

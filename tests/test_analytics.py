@@ -194,3 +194,13 @@ def test_scd2_merge_properties(spark):
     day = latest.date() + dt.timedelta(days=1)
     again = scd2.scd2_merge(merged, current, day).collect()
     assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, m), key=repr)
+
+
+def test_station_components_long_chain_converges(spark):
+    # A path of 150 stations, numbered so the smallest id sits at one end.
+    edges = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(149)]
+    trips = spark.createDataFrame(edges, "start_station_id string, end_station_id string")
+    from dockwright.operators.graph import station_components
+
+    got = {r["station_id"]: r["component"] for r in station_components(trips).collect()}
+    assert got == {f"n{i:03d}": "n000" for i in range(150)}
