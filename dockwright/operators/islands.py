@@ -47,7 +47,6 @@ _SUMMARY = T.StructType(
         T.StructField("last_key", T.StringType()),
         T.StructField("first_start", T.LongType()),
         T.StructField("first_last_break_start", T.LongType()),
-        T.StructField("first_max_end", T.LongType()),
         T.StructField("last_max_end", T.LongType()),
         T.StructField("last_idx", T.LongType()),
     ]
@@ -104,7 +103,6 @@ class _RangeScan:
         self.first_key = _UNSET
         self.first_start = None
         self.first_last_break_start = None
-        self.first_max_end = None
 
     def step(self, keys: pa.Array, starts: np.ndarray, ends: np.ndarray):
         n = len(keys)
@@ -138,7 +136,6 @@ class _RangeScan:
             inner_breaks = first_rows & local_break & has_prev
             if inner_breaks.any():
                 self.first_last_break_start = int(starts[inner_breaks][-1])
-            self.first_max_end = int(cm[first_rows][-1])
             if not self.carry_done and self.carry[0] == self.first_key:
                 c_max = self.carry[1]
                 surv = first_rows & local_break & (c_max != OPEN) & (starts > (c_max + self.tol if c_max != OPEN else 0))
@@ -180,7 +177,6 @@ def _summarise(key: str, start: str, end: str, tol: int):
                     "last_key": last_key,
                     "first_start": scan.first_start,
                     "first_last_break_start": scan.first_last_break_start,
-                    "first_max_end": scan.first_max_end,
                     "last_max_end": scan.run_max,
                     "last_idx": scan.idx,
                 }
@@ -192,7 +188,6 @@ def _summarise(key: str, start: str, end: str, tol: int):
                     ("last_key", pa.string()),
                     ("first_start", pa.int64()),
                     ("first_last_break_start", pa.int64()),
-                    ("first_max_end", pa.int64()),
                     ("last_max_end", pa.int64()),
                     ("last_idx", pa.int64()),
                 ]
