@@ -1,17 +1,17 @@
-"""Connected components of the station graph by iterative min-label propagation.
+"""Connected components, and the station graph they are reported for.
 
 Stations are nodes; every trip between two different stations is an
-undirected edge.  Each node starts with its own id as label; each round a
-node takes the smallest label among itself and its neighbours, until no
-label changes.  The component of a node is then the smallest station id
-(binary text order) reachable from it.
-
-Each round is a join of the distinct edges with the labels and one
-aggregation, followed by a pointer jump (a node also takes the label of its
-label), so long chains converge in about logarithmically many rounds instead
-of one round per hop.  Labels are checkpointed to the shared checkpoint
-folder every round so lineage stays short and a lost executor replays one
-round at most.
+undirected edge.  The component of a node is the smallest node id reachable
+from it.
+
+Components are found by rewriting the edge list until it is a set of stars.
+One round has two steps.  First every node hands its larger neighbours to the
+smallest node it knows; then it hands its smaller neighbours, and itself, to
+that node.  Both steps keep the components as they are and never add edges,
+and the depth of the graph shrinks by a factor each round, so a path of any
+order finishes after about logarithmically many rounds.  Each round is two
+aggregations joined back to the edges; its result is checkpointed to the
+shared folder, so a lost executor replays one round at most.
 """
 
 from __future__ import annotations
@@ -30,46 +30,46 @@ def trip_edges(trips: DataFrame, src: str = "start_station_id", dst: str = "end_
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _hand_over_larger(edges: DataFrame) -> DataFrame:
+    """Link each neighbour above a node to the smallest node that the node knows."""
+    both = edges.select("hi", "lo").union(edges.select("lo", "hi")).toDF("node", "near")
+    least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("lo"))
+    return (
+        both.join(least, "node")
+        .where(F.col("near") > F.col("node"))
+        .select(F.col("near").alias("hi"), "lo")
+        .distinct()
+    )
+
+
+def _hand_over_smaller(edges: DataFrame) -> DataFrame:
+    """Link each node, and its neighbours below it, to the smallest of them."""
+    least = edges.groupBy("hi").agg(F.min("lo").alias("least"))
+    moved = edges.join(least, "hi").where(F.col("lo") != F.col("least")).select("lo", "least")
+    return moved.union(least).toDF("hi", "lo").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of an undirected edge list ``(a, b)``.
 
-    ``component`` is the smallest node id connected to the node.  Raises if
-    labels still change after ``max_rounds`` rounds.
+    ``component`` is the smallest node id connected to the node.  Edges from a
+    node to itself and edges with a null end are ignored; repeated edges count
+    once.
     """
-    both = cut_lineage(
-        edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-            edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-        )
-    )
-    labels = cut_lineage(
-        both.groupBy(F.col("src").alias("node")).agg(
-            F.least(F.col("src"), F.min("dst")).alias("label")
-        )
+    stars = cut_lineage(
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+        .distinct()
     )
-    for _ in range(max_rounds):
-        # Every node learns the smallest label among its neighbours.
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        stepped = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        # Pointer jump: take the label of the node named by the label.
-        parents = labels.select(F.col("node").alias("_parent"), F.col("label").alias("_parent_label"))
-        updated = cut_lineage(
-            stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
-                (F.col("_changed") | (F.col("_parent_label") < F.col("label"))).alias("_changed"),
-            )
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            return labels.select(F.col("node"), F.col("label").alias("component"))
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+    seen = None
+    while True:
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == seen:
+            break
+        seen = state
+        stars = cut_lineage(_hand_over_smaller(_hand_over_larger(stars)))
+    roots = stars.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
 
 
 def station_components(trips: DataFrame) -> DataFrame:
