@@ -196,10 +196,13 @@ _PAGE = pa.schema([
 ])
 
 
-def _as_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_segments(batches: Iterator[pa.RecordBatch], split: bool) -> Iterator[pa.RecordBatch]:
+    """Records that are segments of a longer one, or else those that are whole."""
+
     def rows() -> Iterator[dict]:
         for record in _split_records(batches):
-            if record["warc-type"] in ("response", "revisit", "continuation"):
+            wanted = ("warc-segment-number" in record) == split
+            if wanted and record["warc-type"] in ("response", "revisit", "continuation"):
                 yield {
                     "origin": record.get("warc-segment-origin-id", record["warc-record-id"]),
                     "segment": int(record.get("warc-segment-number", 1)),
@@ -247,18 +250,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``payload`` is free of transfer framing; revisits have its length and digest
     only.  A record with a missing segment, a wrong total length or broken
     framing has ``complete`` false and no payload.  Other record types are
-    skipped.
+    skipped.  The archives are read twice, so that only the segments of long
+    records are shuffled.
     """
     pieces = spark.read.option("lineSep", RECORD_END).text(path)
     pieces = pieces.select(F.xxhash64(F.input_file_name()).alias("file"), F.col("value").cast("binary").alias("piece"))
     segments = pieces.mapInArrow(
-        _as_segments,
+        lambda batches: _as_segments(batches, True),
         "origin string, segment int, total bigint, record_type string, page_id string, url string,"
         " refers_to string, payload_digest string, block binary",
     )
     ordered = segments.repartition("origin").sortWithinPartitions("origin", "segment")
-    return ordered.mapInArrow(
-        _as_pages,
+    page = (
         "page_id string, url string, record_type string, refers_to string, payload_digest string,"
-        " payload_bytes bigint, payload binary, complete boolean",
+        " payload_bytes bigint, payload binary, complete boolean"
     )
+    whole = pieces.mapInArrow(lambda batches: _as_pages(_as_segments(batches, False)), page)
+    return whole.union(ordered.mapInArrow(_as_pages, page))
