@@ -13,15 +13,18 @@ Only darts under a rank limit are drawn; the limit follows from the document's
 total weight so that about ``t * (ln t + 3)`` darts fall whatever its length,
 and a document with an empty coordinate draws again under twice the limit.
 
-Signatures are cut into bands, documents that share a band are compared on
-their whole texts, and the links that hold are merged into classes.
+Signatures are cut into bands, and documents that share a band form a bucket.
+Inside a bucket every pair is compared by the share of equal coordinates, as
+whole arrays and in blocks of bounded size; only links that join two parts of a
+bucket leave the task, so a bucket of a thousand near copies gives a thousand
+rows.  The links of all buckets are merged into classes.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +32,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwright.llm.linking import link
+from dockwright.operators.graph import connected_components
 from dockwright.session import cut_lineage
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
+#: Coordinates of a signature; the first ``BANDS * ROWS`` also make up the bands.
+SIZE = 128
 BANDS = 16
 ROWS = 5
+#: Members of a bucket that are compared with each other, or with as many others, at a time.
+BLOCK = 2_000
 WORD_CACHE = 500_000
 CHUNK_CHARS = 4_000_000
 
@@ -135,19 +142,23 @@ def _chunks(texts: list[str | None]) -> Iterator[list[str | None]]:
         yield chunk
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Band keys and coordinates, folded to 32 bits, of each text."""
     hashes = _WordHashes()
     for batch in batches:
-        keys = [np.empty(0, np.uint64)]
+        keys, folded = [np.empty(0, np.uint64)], []
         for chunk in _chunks(batch.column("text").to_pylist()):
-            bands = signatures(*elements(chunk, hashes), BANDS * ROWS).reshape(len(chunk), BANDS, ROWS)
+            lowest = signatures(*elements(chunk, hashes), SIZE)
+            bands = lowest[:, : BANDS * ROWS].reshape(len(chunk), BANDS, ROWS)
             key = np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS):
                 key = _mix(key) ^ bands[:, :, row]
             keys.append(_mix(key).ravel())
+            folded += [row.tobytes() for row in _mix(lowest).astype(np.uint32)]
         offsets = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS)
         lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys).view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("node"), lists], ["id", "node", "keys"])
+        columns = [batch.column("id"), batch.column("node"), lists, pa.array(folded, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "node", "keys", "signature"])
 
 
 def similarity(a: str | None, b: str | None, hashes: dict[str, int] | None = None) -> float:
@@ -159,12 +170,45 @@ def similarity(a: str | None, b: str | None, hashes: dict[str, int] | None = Non
     return float(common / (counts.sum() - common))
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _WordHashes()
-    for batch in batches:
-        texts = zip(batch.column("text_a"), batch.column("text_b"), strict=True)
-        keep = [similarity(a.as_py(), b.as_py(), hashes) >= SIMILARITY for a, b in texts]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def joining_links(rows: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of similar signatures that suffice to join all that any pairs join."""
+    left = np.arange(len(rows))
+    while len(left):
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            at = queue.pop()
+            alike = np.count_nonzero(rows[left] == rows[at], axis=1) >= SIMILARITY * SIZE
+            yield from ((int(at), int(other)) for other in left[alike])
+            queue += left[alike].tolist()
+            left = left[~alike]
+
+
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links inside each group of rows with equal ``key``, ``low`` and ``high``."""
+
+    def rows() -> Iterator[tuple[tuple, str, bytes]]:
+        for batch in batches:
+            yield from zip(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True), *(batch.column(i).to_pylist() for i in (3, 4)), strict=True)
+
+    for _, group in groupby(rows(), key=lambda row: row[0]):
+        _, nodes, signed = zip(*group, strict=True)
+        links = list(joining_links(np.frombuffer(b"".join(signed), np.uint32).reshape(-1, SIZE)))
+        yield pa.RecordBatch.from_arrays([pa.array([nodes[link[i]] for link in links], pa.string()) for i in (0, 1)], ["a", "b"])
+
+
+def _links(nodes: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between the ``nodes`` that share a band and are similar."""
+    buckets = nodes.select(F.explode("keys").alias("key"), "node")
+    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # A large bucket is cut into blocks, and each pair of blocks is a group of its own.
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node", "key"), F.col("blocks")).cast("int")
+    members = buckets.join(shared, "key").withColumn("blocks", blocks).withColumn("own", own)
+    spread = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    groups = spread.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
+    signed = groups.join(nodes.select("node", "signature"), "node").select("key", "low", "high", "node", "signature")
+    place = ("key", "low", "high")
+    return signed.repartition(*place).sortWithinPartitions(*place).mapInArrow(_link, "a string, b string").distinct()
 
 
 def _with_text_key(docs: DataFrame, text_col: str) -> DataFrame:
@@ -176,17 +220,13 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Da
     texts = _with_text_key(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
     texts = texts.withColumnRenamed("_text_key", "node")
     id_type = texts.schema["id"].dataType.simpleString()
-    signed = cut_lineage(texts.mapInArrow(_band_keys, f"id {id_type}, node string, keys array<bigint>"))
-    nodes = signed.groupBy("node").agg(F.min("id").alias("first_id"), F.first("keys").alias("keys"))
-    buckets = nodes.select(F.explode("keys").alias("key"), "node")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        found = texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-        a, b = found.toDF("a", "text_a"), found.toDF("b", "text_b")
-        return pairs.join(a, "a").join(b, "b").mapInArrow(_similar, "a string, b string")
-
-    linked = link(buckets, verify)
+    signed = cut_lineage(
+        texts.mapInArrow(_sign, f"id {id_type}, node string, keys array<bigint>, signature binary")
+    )
+    nodes = signed.groupBy("node").agg(
+        F.min("id").alias("first_id"), F.first("keys").alias("keys"), F.first("signature").alias("signature")
+    )
+    linked = connected_components(_links(nodes))
     placed = nodes.select("node", "first_id").join(linked, "node", "left")
     return signed.select("id", "node"), placed.withColumn("component", F.coalesce("component", "node"))
 
