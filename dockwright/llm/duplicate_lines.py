@@ -66,8 +66,9 @@ def _alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs of lines whose shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = lines.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
-    sets = texts.select("node", F.array_distinct(_shingles(F.col("line"))).alias("set"))
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    # Sets are far larger than lines, so they are made after the joins.
+    both = both.select("a", "b", *(F.array_distinct(_shingles(F.col(f"line_{x}"))).alias(f"set_{x}") for x in "ab"))
     both = both.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
     either = F.size("set_a") + F.size("set_b") - F.col("common")
     return both.where(F.col("common") >= SIMILARITY * either).select("a", "b")

@@ -28,9 +28,11 @@ from dockwright.session import cut_lineage
 def link(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(node, component)`` of every item with at least one verified link.
 
-    ``buckets`` has rows ``(key, node)``, read several times.  ``verify``
+    ``buckets`` has rows ``(key, node)``.  ``verify``
     takes distinct pairs ``(a, b)`` and returns those that hold.
     """
+    # Dealt by key once, for both the leaders and the join with them.
+    buckets = buckets.repartition("key")
     shared = (
         buckets.groupBy("key")
         .agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
