@@ -24,6 +24,8 @@ from dockwright.llm.linking import link
 from dockwright.session import cut_lineage
 
 SHINGLE_CHARS = 7
+#: Shingles of the word-start signature are longer: shorter ones are common to unrelated lines.
+START_CHARS = 12
 SIMILARITY = 0.8
 #: Shorter lines (headings, list marks, single words) recur by nature and always stay.
 MIN_CHARS = 24
@@ -39,7 +41,7 @@ def _shingles(line: Column) -> Column:
 
 
 def _word_starts(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(f" (?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
+    return F.regexp_extract_all(line, F.lit(f" (?=(.{{{START_CHARS}}}))"), F.lit(1))
 
 
 def _smallest(shingles: Column) -> Column:
@@ -62,10 +64,14 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select("doc", "at", F.unhex(F.md5("line")).alias("node"), "line")
 
 
-def _alike(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs of lines whose shingle sets are similar enough."""
+def _line_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rows ``(node, line)`` of the lines in some pairs, looked up once."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = lines.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
+    return cut_lineage(lines.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")))
+
+
+def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of lines whose shingle sets are similar enough."""
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     # Sets are far larger than lines, so they are made after the joins.
     both = both.select("a", "b", *(F.array_distinct(_shingles(F.col(f"line_{x}"))).alias(f"set_{x}") for x in "ab"))
@@ -98,7 +104,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.when(F.col("start_hashes").isNull(), F.array().cast("array<bigint>")).otherwise(_bands("start_hashes")),
     )
     buckets = nodes.select(F.explode(F.array_distinct(bands)).alias("key"), "node")
-    linked = link(buckets, lambda pairs: _alike(pairs, lines.select("node", "line")))
+    texts: list[DataFrame] = []
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        # The first pairs hold every line that shares a bucket.
+        if not texts:
+            texts.append(_line_texts(pairs, lines.select("node", "line")))
+        return _alike(pairs, texts[0])
+
+    linked = link(buckets, verify)
 
     placed = nodes.select("node", "first", "copies").join(linked, "node", "left")
     groups = placed.where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))

@@ -29,7 +29,8 @@ def link(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFr
     """``(node, component)`` of every item with at least one verified link.
 
     ``buckets`` has rows ``(key, node)``.  ``verify``
-    takes distinct pairs ``(a, b)`` and returns those that hold.
+    takes distinct pairs ``(a, b)`` and returns those that hold; the pairs of its
+    first call name every item that shares a bucket.
     """
     # Dealt by key once, for both the leaders and the join with them.
     buckets = buckets.repartition("key")
