@@ -241,13 +241,18 @@ def backfill(
     first: dt.date | str,
     last: dt.date | str,
 ) -> BackfillResult:
-    """Load every day of ``[first, last]`` in one pass; gates per day, publication of passing days."""
+    """Load every day of ``[first, last]`` in one pass; gates per day, publication of passing days.
+
+    A day without trips in this delivery fails, even where an earlier load left
+    rows of it; those rows stay as they are.
+    """
     days = days_between(first, last)
     _land_catalogues(spark, sources, wh, days)
 
     range_trips = with_start_day(facts.trips_on_days(sources.trips, days[0], days[-1]))
     replace_days(range_trips, wh.raw_trips, "start_day")
-    raw = read_raw_trips(spark, wh).where(F.col("start_day").between(F.lit(days[0]), F.lit(days[-1])))
+    delivered = [r["start_day"] for r in range_trips.select("start_day").distinct().collect()]
+    raw = read_raw_trips(spark, wh).where(F.col("start_day").isin(delivered))
     replace_days(raw.select("start_date", "start_station_name", "start_day"), wh.partitioned_trips, "start_day")
 
     fact = facts.daily_fact(raw.drop("start_day"), days[0], days[-1]).persist()

@@ -180,6 +180,19 @@ def test_backfill_equals_daily_loads_and_reports_empty_days(spark, scratch_dir,
     assert rows(warehouse.read_fact(spark, bf)) == rows(warehouse.read_fact(spark, one))
 
 
+def test_backfill_fails_a_loaded_day_that_is_now_empty(spark, scratch_dir, small_dir):
+    sources = warehouse.sources_from_folder(spark, small_dir)
+    wh = warehouse.Warehouse(f"{scratch_dir}/w")
+    warehouse.backfill(spark, sources, wh, "2018-01-01", "2018-01-02")
+    before, published = rows(warehouse.read_fact(spark, wh)), rows(warehouse.read_published(spark, wh))
+    emptied = warehouse.Sources(sources.stations, sources.regions, facts.trips_on_days(sources.trips, "2018-01-01", "2018-01-01"))
+    result = warehouse.backfill(spark, emptied, wh, "2018-01-01", "2018-01-02")
+    assert (result.published, result.failed) == ([dt.date(2018, 1, 1)], [dt.date(2018, 1, 2)])
+    assert rows(warehouse.read_fact(spark, wh)) == before
+    second = [r for r in published if dt.date(2018, 1, 2) in r]
+    assert second and [r for r in rows(warehouse.read_published(spark, wh)) if dt.date(2018, 1, 2) in r] == second
+
+
 def test_mart_refresh_is_incremental(spark, scratch_dir, small_dir):
     sources = warehouse.sources_from_folder(spark, small_dir)
     wh = warehouse.Warehouse(f"{scratch_dir}/m")
