@@ -135,11 +135,13 @@ _LAGS = ["lag1", "lag7", "mean7", "mean28"]
 def station_daily_departures(trips: DataFrame) -> DataFrame:
     """Departures (fact ``total_trips``) per station and day, zero on days without trips.
 
-    Each station's calendar runs from its first to its last day with trips.
+    Each station's calendar runs from its first day with trips to the last day
+    of the whole history, so quiet days at the end count as zero.
     """
     fact = daily_fact(trips).where(F.col("start_station_id").isNotNull())
-    span = fact.groupBy("start_station_id").agg(F.min("trip_date").alias("d0"), F.max("trip_date").alias("d1"))
-    calendar = span.select("start_station_id", F.explode(F.sequence("d0", "d1")).alias("trip_date"))
+    last_day = fact.agg(F.max("trip_date")).first()[0]
+    span = fact.groupBy("start_station_id").agg(F.min("trip_date").alias("d0"))
+    calendar = span.select("start_station_id", F.explode(F.sequence("d0", F.lit(last_day).cast("date"))).alias("trip_date"))
     return calendar.join(fact.select("start_station_id", "trip_date", "total_trips"), ["start_station_id", "trip_date"], "left").select(
         "start_station_id", "trip_date", F.coalesce("total_trips", F.lit(0)).cast("double").alias("departures")
     )

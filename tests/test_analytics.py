@@ -152,8 +152,9 @@ def test_station_demand_forecast(spark):
     trips = tables.trips(spark, folder)
     forecast = jobs.station_demand_forecast(spark, folder).collect()
     _, last_days = duck_rows(
-        "SELECT start_station_id, MAX(CAST(timezone('UTC', start_date) AS DATE)) FROM trips "
-        "WHERE start_station_id IS NOT NULL AND start_date IS NOT NULL GROUP BY 1", folder)
+        "SELECT DISTINCT start_station_id, (SELECT MAX(CAST(timezone('UTC', start_date) AS DATE)) FROM trips "
+        "WHERE start_station_id IS NOT NULL) FROM trips "
+        "WHERE start_station_id IS NOT NULL AND start_date IS NOT NULL", folder)
     import datetime as dt
 
     expected = {s: (dt.date.fromisoformat(d) + dt.timedelta(days=1)) for (s, d) in last_days}
