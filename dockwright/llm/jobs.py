@@ -115,8 +115,9 @@ def _span_list(spans: str) -> Column:
 def private_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places of personal data in each document, with counts of those in a fixed form."""
     found = private_data.find_private_data(_table(spark, source_dir, "documents"))
+    kinds = F.transform("pattern_spans", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("pattern_spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
         for kind in private_data.PATTERN_KINDS
     ]
     digest = F.sha2(_span_list("pattern_spans").cast("binary"), 256)
