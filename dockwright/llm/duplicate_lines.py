@@ -26,7 +26,7 @@ from dockwright.session import cut_lineage
 SHINGLE_CHARS = 7
 #: Shingles of the word-start signature are longer: shorter ones are common to unrelated lines.
 START_CHARS = 12
-SIMILARITY = 0.8
+SIMILARITY_PERCENT = 80
 #: Shorter lines (headings, list marks, single words) recur by nature and always stay.
 MIN_CHARS = 24
 SMALLEST_HASHES = 5
@@ -59,8 +59,9 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows ``(doc, at, node, line)`` of the lines that are long enough to compare."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     doc = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"))
-    lines = docs.select(doc.alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "raw"))
-    lines = lines.select("doc", "at", F.lower(F.trim("raw")).alias("line")).where(F.length("line") >= MIN_CHARS)
+    # Lower case is set once a text: expressions on a line are repeated wherever the line is used.
+    lines = docs.select(doc.alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("at", "raw"))
+    lines = lines.select("doc", "at", F.trim("raw").alias("line")).where(F.length("line") >= MIN_CHARS)
     return lines.select("doc", "at", F.unhex(F.md5("line")).alias("node"), "line")
 
 
@@ -73,11 +74,15 @@ def _line_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of lines whose shingle sets are similar enough."""
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    # Sets are far larger than lines, so they are made after the joins.
-    both = both.select("a", "b", *(F.array_distinct(_shingles(F.col(f"line_{x}"))).alias(f"set_{x}") for x in "ab"))
-    both = both.withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
-    either = F.size("set_a") + F.size("set_b") - F.col("common")
-    return both.where(F.col("common") >= SIMILARITY * either).select("a", "b")
+    # Sets are far larger than lines, so they are made after the joins, and once a pair: a lambda's argument
+    # is a value, while columns that a filter uses several times would be computed as often.
+    sets = F.struct(*(F.array_distinct(_shingles(F.col(f"line_{x}"))).alias(x) for x in "ab"))
+
+    def similar(pair: Column) -> Column:
+        common, total = F.size(F.array_intersect(pair["a"], pair["b"])), F.size(pair["a"]) + F.size(pair["b"])
+        return (100 + SIMILARITY_PERCENT) * common >= SIMILARITY_PERCENT * total
+
+    return both.where(F.exists(F.array(sets), similar)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
