@@ -72,7 +72,7 @@ def upsert_latest(
     replace_days(merged, target, day_col)
     # Partitions whose rows all moved to another day are cleared explicitly.
     kept = {r[0] for r in merged.select(day_col).distinct().collect()}
-    for d in days:
+    for d in touched:
         if d not in kept:
             day_partition_write(merged.limit(0), target, day_col, d)
     return result

@@ -35,6 +35,9 @@ from pyspark.sql import types as T
 
 from dockwright.functions.dates import as_date, utc_day
 
+#: Name that Spark gives the folder of rows whose partition column is null.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def is_path(target: str) -> bool:
     return "/" in target or ":" in target
@@ -150,27 +153,29 @@ def replace_days(df: DataFrame, target: str, date_col: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def day_partition_write(df: DataFrame, target: str, date_col: str, day: dt.date | str) -> None:
+def day_partition_write(df: DataFrame, target: str, date_col: str, day: dt.date | str | None) -> None:
     """Replace exactly the partition ``date_col = day`` with ``df``'s rows of that day.
 
     ``df`` may or may not carry ``date_col``; rows of other days are
     ignored.  Writing no rows clears the day.  Other days are untouched and
-    the table is created if missing.
+    the table is created if missing.  The day ``None`` is the partition of the
+    rows without a day.
     """
-    d = as_date(day)
-    rows = df.where(F.col(date_col) == F.lit(d)).drop(date_col) if date_col in df.columns else df
+    d = None if day is None else as_date(day)
+    rows = df.where(F.col(date_col).eqNullSafe(F.lit(d))).drop(date_col) if date_col in df.columns else df
     if is_path(target):
-        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{date_col}={d.isoformat()}")
+        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{date_col}={d.isoformat() if d else NO_DAY}")
         return
     spark = df.sparkSession
     if not spark.catalog.tableExists(target):
-        empty = rows.limit(0).withColumn(date_col, F.lit(d))
+        empty = rows.limit(0).withColumn(date_col, F.lit(d).cast("date"))
         empty.write.format("parquet").partitionBy(date_col).saveAsTable(target)
     cols = [c for c in spark.table(target).columns if c != date_col]
     view = f"_day_partition_rows_{abs(hash((target, d))) % 10**9}"
     rows.select(*cols).createOrReplaceTempView(view)
+    value = f"DATE '{d.isoformat()}'" if d else "NULL"
     spark.sql(
-        f"INSERT OVERWRITE TABLE {target} PARTITION ({date_col} = DATE '{d.isoformat()}') "
+        f"INSERT OVERWRITE TABLE {target} PARTITION ({date_col} = {value}) "
         f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}"
     )
     spark.catalog.dropTempView(view)

@@ -137,6 +137,17 @@ def test_upsert_latest_wins_and_reapplying_changes_nothing(spark, scratch_dir):
     assert first == again == Counter({("a", 11): 1, ("b", 21): 1, ("c", 30): 1})
 
 
+def test_upsert_moves_a_trip_whose_missing_start_is_corrected(spark, scratch_dir):
+    first = spark.createDataFrame([_delivery("a", dt.datetime(2018, 1, 3, tzinfo=UTC), 10, start=None)], schemas.TRIPS)
+    later = spark.createDataFrame([_delivery("a", dt.datetime(2018, 1, 5, tzinfo=UTC), 11)], schemas.TRIPS)
+    spark.sql("DROP TABLE IF EXISTS dw_test_upsert")
+    for target in (f"{scratch_dir}/corrected", "dw_test_upsert"):
+        merge.upsert_latest(first, target, schemas.TRIPS)
+        merge.upsert_latest(later, target, schemas.TRIPS)
+        stored = writes.read_partitioned(spark, target, schemas.TRIPS, "start_day").select("trip_id", "duration_sec", "start_day")
+        assert rows(stored) == Counter({("a", 11, dt.date(2018, 1, 2)): 1})
+
+
 def test_warehouse_load_reruns_and_order(spark, scratch_dir, small_dir):
     sources = warehouse.sources_from_folder(spark, small_dir)
     a = warehouse.Warehouse(f"{scratch_dir}/a")
