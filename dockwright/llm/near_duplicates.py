@@ -15,15 +15,17 @@ and a document with an empty coordinate draws again under twice the limit.
 
 Signatures are cut into bands, and documents that share a band form a bucket.
 Inside a bucket every pair is compared by the share of equal coordinates, as
-whole arrays and in blocks of bounded size; only links that join two parts of a
-bucket leave the task, so a bucket of a thousand near copies gives a thousand
-rows.  The links of all buckets are merged into classes.
+whole arrays and in blocks of bounded size.  That share only decides clear cases.
+Members with an unclear pair that could still join two parts of their bucket are
+compared once more, by the exact similarity of their whole texts; no other text
+is moved.  Only links that join two parts of a group leave a task, so a thousand
+near copies give a thousand rows.  All links are merged into classes.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, groupby
 
 import numpy as np
@@ -32,6 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwright.functions.sizing import broadcast_if_small
 from dockwright.operators.graph import connected_components
 from dockwright.session import cut_lineage
 
@@ -39,12 +42,17 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: Coordinates of a signature; the first ``BANDS * ROWS`` also make up the bands.
 SIZE = 128
+#: Equal coordinates from which a pair is surely similar, and below which surely not: at a similarity
+#: of 0.8 either limit is crossed about once in a million pairs.
+SURE, POSSIBLE = 122, 80
 BANDS = 16
 ROWS = 5
 #: Members of a bucket that are compared with each other, or with as many others, at a time.
 BLOCK = 2_000
 WORD_CACHE = 500_000
 CHUNK_CHARS = 4_000_000
+#: Texts to compare exactly that are looked up by broadcast; more are looked up by a shuffle.
+BROADCAST_NODES = 500_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -170,34 +178,99 @@ def similarity(a: str | None, b: str | None, hashes: dict[str, int] | None = Non
     return float(common / (counts.sum() - common))
 
 
-def joining_links(rows: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of similar signatures that suffice to join all that any pairs join."""
-    left = np.arange(len(rows))
+def joining_links(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs of similar items that suffice to join all that any pairs join.
+
+    ``alike`` tells which of some items are similar to one.  The first item of a
+    pair has been reached by an earlier pair, or begins a part.
+    """
+    left = np.arange(count)
     while len(left):
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            alike = np.count_nonzero(rows[left] == rows[at], axis=1) >= SIMILARITY * SIZE
-            yield from ((int(at), int(other)) for other in left[alike])
-            queue += left[alike].tolist()
-            left = left[~alike]
+            hit = alike(at, left)
+            yield from ((int(at), int(other)) for other in left[hit])
+            queue += left[hit].tolist()
+            left = left[~hit]
+
+
+def compare_signatures(rows: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Joining links between surely similar signatures, and the rows that some unclear pair could join to another part."""
+
+    def equal(at: int, others: np.ndarray | slice) -> np.ndarray:
+        return np.count_nonzero(rows[others] == rows[at], axis=1)
+
+    links = list(joining_links(len(rows), lambda at, others: equal(at, others) >= SURE))
+    part, unclear = np.arange(len(rows)), np.zeros(len(rows), bool)
+    for a, b in links:
+        part[b] = part[a]
+    for at in range(len(rows) - 1):
+        open_pairs = (equal(at, slice(at + 1, None)) >= POSSIBLE) & (part[at + 1 :] != part[at])
+        unclear[at + 1 :] |= open_pairs
+        unclear[at] |= open_pairs.any()
+    return links, np.flatnonzero(unclear)
+
+
+def compare_texts(texts: list[str | None], hashes: dict[str, int]) -> list[tuple[int, int]]:
+    """Joining links between texts by their exact similarity."""
+    parts, done = [], 0
+    for chunk in _chunks(texts):
+        owner, ids, counts = elements(chunk, hashes)
+        parts.append((owner + done, ids, counts))
+        done += len(chunk)
+    owner, ids, counts = (np.concatenate(part) for part in zip(*parts, strict=True))
+    totals = np.bincount(owner, counts)
+    # Runs of words that only one text has are never common.
+    _, ids, texts_with = np.unique(ids, return_inverse=True, return_counts=True)
+    shared = texts_with[ids] > 1
+    owner, ids, counts = owner[shared], ids[shared], counts[shared]
+    starts, weights = np.searchsorted(owner, np.arange(len(texts) + 1)), np.zeros(len(texts_with), counts.dtype)
+
+    def alike(at: int, others: np.ndarray) -> np.ndarray:
+        own = slice(starts[at], starts[at + 1])
+        weights[ids[own]] = counts[own]
+        common = np.bincount(owner, np.minimum(weights[ids], counts), len(texts))[others]
+        weights[ids[own]] = 0
+        return common / (totals[at] + totals[others] - common) >= SIMILARITY
+
+    return list(joining_links(len(texts), alike))
+
+
+def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[list, list]]:
+    """The last two columns of each run of rows with equal values in the first ``keys`` columns."""
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
 
+    for _, group in groupby(rows(), key=lambda row: row[:keys]):
+        *_, nodes, values = zip(*group, strict=True)
+        yield list(nodes), list(values)
 
-def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links inside each group of rows with equal ``key``, ``low`` and ``high``."""
 
-    def rows() -> Iterator[tuple[tuple, str, bytes]]:
-        for batch in batches:
-            yield from zip(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True), *(batch.column(i).to_pylist() for i in (3, 4)), strict=True)
+def _link_by_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sure links ``(a, b)`` inside each group, and its members ``a`` to compare exactly, with a ``mates`` key."""
+    for nodes, signed in _groups(batches, 3):
+        links, unclear = compare_signatures(np.frombuffer(b"".join(signed), np.uint32).reshape(-1, SIZE))
+        again = sorted(nodes[i] for i in unclear)
+        # Equal sets of members, met in several buckets, have the same key and are compared once.
+        mates = xxhash.xxh64_intdigest("".join(again)) >> 1
+        a = pa.array([nodes[i] for i, _ in links] + again, pa.string())
+        b = pa.array([nodes[i] for _, i in links] + [None] * len(again), pa.string())
+        yield pa.RecordBatch.from_arrays([a, b, pa.array([None] * len(links) + [mates] * len(again), pa.int64())], ["a", "b", "mates"])
+
 
-    for _, group in groupby(rows(), key=lambda row: row[0]):
-        _, nodes, signed = zip(*group, strict=True)
-        links = list(joining_links(np.frombuffer(b"".join(signed), np.uint32).reshape(-1, SIZE)))
+def _link_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``(a, b)`` inside each group of rows with equal ``mates``."""
+    hashes = _WordHashes()
+    for nodes, texts in _groups(batches, 1):
+        links = compare_texts(texts, hashes)
         yield pa.RecordBatch.from_arrays([pa.array([nodes[link[i]] for link in links], pa.string()) for i in (0, 1)], ["a", "b"])
 
 
-def _links(nodes: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between the ``nodes`` that share a band and are similar."""
+def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between the ``nodes`` that share a band and are similar; ``texts`` has each node's text."""
     buckets = nodes.select(F.explode("keys").alias("key"), "node")
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     # A large bucket is cut into blocks, and each pair of blocks is a group of its own.
@@ -208,7 +281,13 @@ def _links(nodes: DataFrame) -> DataFrame:
     groups = spread.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node")
     signed = groups.join(nodes.select("node", "signature"), "node").select("key", "low", "high", "node", "signature")
     place = ("key", "low", "high")
-    return signed.repartition(*place).sortWithinPartitions(*place).mapInArrow(_link, "a string, b string").distinct()
+    dealt = signed.repartition(*place).sortWithinPartitions(*place)
+    found = cut_lineage(dealt.mapInArrow(_link_by_signature, "a string, b string, mates bigint").distinct())
+    sure, unclear = found.where("mates is null").select("a", "b"), found.where("mates is not null").select("mates", F.col("a").alias("node"))
+    wanted = broadcast_if_small(unclear.select("node").distinct(), BROADCAST_NODES)
+    looked_up = texts.select("node", "text").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    groups = unclear.join(looked_up, "node").select("mates", "node", "text").repartition("mates").sortWithinPartitions("mates")
+    return sure.union(groups.mapInArrow(_link_by_text, "a string, b string")).distinct()
 
 
 def _with_text_key(docs: DataFrame, text_col: str) -> DataFrame:
@@ -226,7 +305,7 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Da
     nodes = signed.groupBy("node").agg(
         F.min("id").alias("first_id"), F.first("keys").alias("keys"), F.first("signature").alias("signature")
     )
-    linked = connected_components(_links(nodes))
+    linked = connected_components(_links(nodes, texts))
     placed = nodes.select("node", "first_id").join(linked, "node", "left")
     return signed.select("id", "node"), placed.withColumn("component", F.coalesce("component", "node"))
 

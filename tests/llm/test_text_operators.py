@@ -80,6 +80,19 @@ def test_near_duplicates_form_classes(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_pairs_near_the_limit_are_judged_by_their_whole_texts(spark):
+    texts, alike = [], {}
+    for i in range(40):
+        words = _prose(1000 + i, 300).split()
+        # New words at the end: the similarity is just above the limit for even pairs, just below for odd ones.
+        kept = 268 if i % 2 == 0 else 264
+        texts += [" ".join(words), " ".join(words[:kept] + [f"new{k}" for k in range(300 - kept)])]
+        alike[2 * i + 1] = near_duplicates.similarity(*texts[-2:]) >= 0.8
+    assert sum(alike.values()) == 20
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(_docs(spark, texts)).collect()}
+    assert {i: got[i] == i - 1 for i in alike} == alike
+
+
 def test_signatures_estimate_weighted_similarity():
     a = _prose(4, 400)
     b = a[: len(a) * 9 // 10] + _prose(5, 40)
