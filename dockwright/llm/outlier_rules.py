@@ -5,7 +5,8 @@ five-word windows.  Fixed limits reject texts that are too short or too
 repetitive.  The rest is judged against its peers: for each language and source
 the centre and covariance of the transformed counts are estimated by minimum
 covariance determinant, and texts at a large Mahalanobis distance are rejected.
-
+The spread allowed is that of the peers, plus what chance alone gives a text of
+its length.
 The estimate starts from medians and then repeats concentration steps: take the
 three quarters of the group that lie nearest, and estimate centre and covariance
 from them again.  Outliers so lose their influence on what counts as normal.
@@ -27,8 +28,10 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 FEATURES = ("word_length", "symbols", "dup_lines", "repeats")
-#: Standard deviation that is normal in any group, for each feature; it keeps features that are nearly constant usable.
-FLOORS = (0.3, 0.08, 0.15, 0.12)
+#: Words that one repeated window marks.
+REPEAT_WORDS = 2 * WINDOW_WORDS
+#: Smallest variance of a feature; it only keeps the covariance invertible.
+TINY = 1e-6
 #: Words of ordinary text added to each text, so that short texts do not stray by chance.
 PRIOR_WORDS, PRIOR_LENGTH = 30, 5.0
 NEAREST_SHARE = 0.75
@@ -37,6 +40,8 @@ STEPS = 4
 LIMIT = 28.5
 #: Median of the squared distance for four normal features.
 MEDIAN_DISTANCE = 3.357
+#: Quartiles of a normal feature are this many standard deviations apart.
+QUARTILES_APART = 1.349
 #: Smaller groups say too little about what is normal; their texts pass.
 MIN_GROUP = 8
 
@@ -98,25 +103,30 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _chance() -> tuple[Column, ...]:
+    """Variance of each feature by chance alone: the root of a share among n things varies by 1 / 4n."""
+    words = F.col("n_words") + PRIOR_WORDS
+    chars = F.col("word_chars") + PRIOR_WORDS * PRIOR_LENGTH
+    return F.lit(0.0), 0.25 / chars, 0.25 / (F.col("n_lines") + 5), 0.25 * REPEAT_WORDS / words
+
+
 def _moments(rows: DataFrame) -> DataFrame:
-    """Per group the mean ``m_i`` of each feature and the Cholesky factor ``l_i_j`` of the covariance."""
+    """Per group the mean ``m_i`` of each feature and the covariances ``c_i_j``."""
     size = range(len(FEATURES))
     sums = [F.avg(f).alias(f"m_{i}") for i, f in enumerate(FEATURES)]
     sums += [F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c_{i}_{j}") for i in size for j in range(i + 1)]
-    out = rows.groupBy("group").agg(*sums)
-    for i in size:
-        for j in range(i + 1):
-            rest = F.col(f"c_{i}_{j}") + (FLOORS[i] ** 2 if i == j else 0.0)
-            for k in range(j):
-                rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-            out = out.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return out.select("group", *(f"m_{i}" for i in size), *(f"l_{i}_{j}" for i in size for j in range(i + 1)))
+    return rows.groupBy("group").agg(*sums)
 
 
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``rows`` with the squared Mahalanobis ``distance`` to their group's estimate."""
+    """``rows`` with the squared Mahalanobis ``distance`` to their group's estimate, by a Cholesky factor ``l_i_j``."""
     joined, total = rows.join(estimates, "group", "left"), F.lit(0.0)
     for i, feature in enumerate(FEATURES):
+        for j in range(i + 1):
+            rest = F.col(f"c_{i}_{j}") + (F.col(f"chance_{i}") + TINY if i == j else 0.0)
+            for k in range(j):
+                rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
+            joined = joined.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
         rest = F.col(feature) - F.col(f"m_{i}")
         for j in range(i):
             rest = rest - F.col(f"l_{i}_{j}") * F.col(f"y_{j}")
@@ -131,6 +141,14 @@ def _nearest(rows: DataFrame) -> DataFrame:
     return rows.join(limit, "group").where(F.col("distance") <= F.col("_limit"))
 
 
+def _with_group(rows: DataFrame, peers: DataFrame, levels: int) -> DataFrame:
+    """``rows`` with the smallest of their ``groups`` that has enough peers, or else the last, as ``group``."""
+    enough = cut_lineage(peers.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group"))
+    for i in range(levels - 1):
+        rows = rows.join(enough.toDF(f"_group_{i}"), F.col("groups")[i] == F.col(f"_group_{i}"), "left")
+    return rows.withColumn("group", F.coalesce(*(F.col(f"_group_{i}") for i in range(levels - 1)), F.col("groups")[levels - 1]))
+
+
 def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """One row per document: ``id``, the counts of ``text_counts``, ``base_failed``, ``distance`` and ``kept``.
 
@@ -140,15 +158,23 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     group values form groups like any other.  Repeated rows and null ids are
     judged like others.  Further columns are ignored.
     """
-    group = F.to_json(F.struct(*(F.col(c).alias(f"g{i}") for i, c in enumerate(group_cols))))
-    counted = text_counts(docs.select(F.col(id_col).alias("id"), group.alias("group"), F.col(text_col).alias("text")))
+    widths = [len(group_cols)]
+    named = [F.col(c).alias(f"g{i}") for i, c in enumerate(group_cols)]
+    groups = F.array(*(F.concat(F.lit(f"{n} "), F.to_json(F.struct(*named[:n])) if n else F.lit("")) for n in widths))
+    counted = text_counts(docs.select(F.col(id_col).alias("id"), groups.alias("groups"), F.col(text_col).alias("text")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = cut_lineage(counted.drop("text").withColumns(_features() | {"base_failed": failed}))
-    peers = rows.where(~F.col("base_failed")).select("group", *FEATURES)
-
-    middle = peers.groupBy("group").agg(*(F.percentile_approx(f, F.lit(0.5), F.lit(1000)).alias(f"mid_{f}") for f in FEATURES))
-    apart = sum(((F.col(f) - F.col(f"mid_{f}")) / floor) ** 2 for f, floor in zip(FEATURES, FLOORS, strict=True))
-    near = _nearest(peers.join(middle, "group").withColumn("distance", apart).select("group", *FEATURES, "distance"))
+    chance = {f"chance_{i}": variance for i, variance in enumerate(_chance())}
+    rows = cut_lineage(counted.drop("text").withColumns(_features() | chance | {"base_failed": failed}))
+    peers = rows.where(~F.col("base_failed")).select(F.explode("groups").alias("group"), *FEATURES, *chance)
+
+    quartiles = (F.percentile_approx(f, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(f"mid_{f}") for f in FEATURES)
+    middle = peers.groupBy("group").agg(*quartiles)
+    apart = sum(
+        (F.col(f) - F.col(f"mid_{f}")[1]) ** 2
+        / (((F.col(f"mid_{f}")[2] - F.col(f"mid_{f}")[0]) / QUARTILES_APART) ** 2 + F.col(f"chance_{i}") + TINY)
+        for i, f in enumerate(FEATURES)
+    )
+    near = _nearest(peers.join(middle, "group").withColumn("distance", apart).select(*peers.columns, "distance"))
     estimates = cut_lineage(_moments(near))
     for _ in range(STEPS):
         estimates = cut_lineage(_moments(_nearest(_distances(peers, estimates))))
@@ -158,7 +184,7 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.greatest(F.lit(1.0), F.percentile_approx("distance", F.lit(0.5), F.lit(1000)) / MEDIAN_DISTANCE).alias("wider"),
         F.count("*").alias("peers"),
     )
-    judged = _distances(rows, estimates).join(spread, "group", "left")
+    judged = _distances(_with_group(rows, peers, len(widths)), estimates).join(spread, "group", "left")
     usual = F.coalesce((F.col("distance") <= LIMIT * F.col("wider")) | (F.col("peers") < MIN_GROUP), F.lit(True))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select(

@@ -134,6 +134,14 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert not kept.pop(60) and all(kept.values())
 
 
+def test_a_few_symbols_more_than_the_peers_have_are_an_outlier(spark):
+    words = _prose(98, 300).split()
+    some = " ".join(w + " #" if i % 5 == 0 else w for i, w in enumerate(words))
+    docs = _docs(spark, [_prose(i, 250 + i) for i in range(60)] + [some])
+    kept = {r.doc_id: r.kept for r in outlier_rules.judge_texts(docs).collect()}
+    assert not kept.pop(60) and all(kept.values())
+
+
 def test_leaked_items_are_found_and_clean_texts_are_not(spark):
     items = [(i, f"{_prose(100 + i, 20)}. {_prose(200 + i, 8)}.") for i in range(30)] + [(99, None)]
     tests = spark.createDataFrame(items, "item_id long, text string")
