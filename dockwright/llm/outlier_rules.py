@@ -6,7 +6,9 @@ repetitive.  The rest is judged against its peers: for each language and source
 the centre and covariance of the transformed counts are estimated by minimum
 covariance determinant, and texts at a large Mahalanobis distance are rejected.
 The spread allowed is that of the peers, plus what chance alone gives a text of
-its length.
+its length.  Where a source has too few texts to tell what is normal, its texts
+are judged among all of their language, or else among all texts.
+
 The estimate starts from medians and then repeats concentration steps: take the
 three quarters of the group that lie nearest, and estimate centre and covariance
 from them again.  Outliers so lose their influence on what counts as normal.
@@ -42,8 +44,8 @@ LIMIT = 28.5
 MEDIAN_DISTANCE = 3.357
 #: Quartiles of a normal feature are this many standard deviations apart.
 QUARTILES_APART = 1.349
-#: Smaller groups say too little about what is normal; their texts pass.
-MIN_GROUP = 8
+#: Smaller groups say too little about what is normal; their texts are judged in the next larger group.
+MIN_GROUP = 40
 
 
 def _repeated_words(words: Column) -> Column:
@@ -154,11 +156,13 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ``base_failed`` is true below ten words or when more than a fifth of the
     words are in repeated windows; such texts take no part in the estimates and
-    are not kept.  Others are kept unless they are outliers of their group.  Null
+    are not kept.  Others are kept unless they are outliers of their group; a group
+    with few texts is widened by leaving out the last of ``group_cols``, and so on.  Null
     group values form groups like any other.  Repeated rows and null ids are
     judged like others.  Further columns are ignored.
     """
-    widths = [len(group_cols)]
+    # From the smallest group of a text to all texts; the number keeps groups of different width apart.
+    widths = range(len(group_cols), -1, -1)
     named = [F.col(c).alias(f"g{i}") for i, c in enumerate(group_cols)]
     groups = F.array(*(F.concat(F.lit(f"{n} "), F.to_json(F.struct(*named[:n])) if n else F.lit("")) for n in widths))
     counted = text_counts(docs.select(F.col(id_col).alias("id"), groups.alias("groups"), F.col(text_col).alias("text")))

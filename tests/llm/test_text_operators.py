@@ -142,6 +142,13 @@ def test_a_few_symbols_more_than_the_peers_have_are_an_outlier(spark):
     assert not kept.pop(60) and all(kept.values())
 
 
+def test_texts_of_small_sources_are_judged_by_their_language(spark):
+    rows = [(i, _prose(i, 100 + i), "en", f"s{i % 20}") for i in range(60)] + [(60, "#$%* ".join(_prose(99).split()), "en", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in outlier_rules.judge_texts(docs).collect()}
+    assert not kept.pop(60) and all(kept.values())
+
+
 def test_leaked_items_are_found_and_clean_texts_are_not(spark):
     items = [(i, f"{_prose(100 + i, 20)}. {_prose(200 + i, 8)}.") for i in range(30)] + [(99, None)]
     tests = spark.createDataFrame(items, "item_id long, text string")
