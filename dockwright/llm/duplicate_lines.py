@@ -2,7 +2,8 @@
 
 Lines are compared as sets of seven-character shingles, in lower case and
 without white space at either end; two lines are alike from a Jaccard similarity
-of 0.8.  Equal lines are one node.  The MinHash signature of a line is its five
+of 0.8.  Short lines are alike only when equal, and lines without a word always
+stay.  Equal lines are one node.  The MinHash signature of a line is its five
 smallest shingle hashes, and each choice of three of them is a band: alike lines
 nearly always share one.  Lines with a common band are compared on all their
 shingles, and links are merged into groups.  The first line of a group, by
@@ -27,7 +28,7 @@ SHINGLE_CHARS = 7
 #: Shingles of the word-start signature are longer: shorter ones are common to unrelated lines.
 START_CHARS = 12
 SIMILARITY_PERCENT = 80
-#: Shorter lines (headings, list marks, single words) recur by nature and always stay.
+#: Shorter lines have too few shingles to be compared by them; they are alike when equal.
 MIN_CHARS = 24
 SMALLEST_HASHES = 5
 BAND_HASHES = 3
@@ -56,12 +57,12 @@ def _bands(hashes: str) -> Column:
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows ``(doc, at, node, line)`` of the lines that are long enough to compare."""
+    """Rows ``(doc, at, node, line)`` of the lines with a word."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     doc = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"))
     # Lower case is set once a text: expressions on a line are repeated wherever the line is used.
     lines = docs.select(doc.alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("at", "raw"))
-    lines = lines.select("doc", "at", F.trim("raw").alias("line")).where(F.length("line") >= MIN_CHARS)
+    lines = lines.select("doc", "at", F.trim("raw").alias("line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
     return lines.select("doc", "at", F.unhex(F.md5("line")).alias("node"), "line")
 
 
@@ -89,12 +90,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Rows ``(doc, at)`` of the lines to drop; ``doc`` has the document's ``id`` and a ``text_key``."""
     lines = _lines(docs, id_col, text_col)
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" ")))
+    long = F.length("line") >= MIN_CHARS
     signed = lines.select(
         "doc",
         "at",
         "node",
-        F.when(spaces < ALL_SHINGLES_BELOW, _smallest(_shingles(F.col("line")))).alias("all_hashes"),
-        F.when(spaces >= WORD_STARTS_FROM, _smallest(_word_starts(F.col("line")))).alias("start_hashes"),
+        F.when(long & (spaces < ALL_SHINGLES_BELOW), _smallest(_shingles(F.col("line")))).alias("all_hashes"),
+        F.when(long & (spaces >= WORD_STARTS_FROM), _smallest(_word_starts(F.col("line")))).alias("start_hashes"),
     )
     nodes = cut_lineage(
         signed.groupBy("node").agg(

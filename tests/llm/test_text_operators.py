@@ -103,9 +103,9 @@ def test_signatures_estimate_weighted_similarity():
 def test_repeated_lines_keep_the_first(spark):
     line, other = _prose(6, 30), _prose(7, 30)
     near = line[:-3] + "xyz"
-    docs = _docs(spark, [f"{line}\nshort", f"{other}\n{near}\nshort", line, None, ""])
+    docs = _docs(spark, [f"{line}\nshort\n--", f"{other}\n{near}\nshort\nshorts\n--", line, None, ""])
     got = {r.doc_id: (r.text, r.dropped_lines) for r in duplicate_lines.drop_repeated_lines(docs).collect()}
-    assert got == {0: (f"{line}\nshort", 0), 1: (f"{other}\nshort", 1), 2: ("", 1), 3: (None, 0), 4: ("", 0)}
+    assert got == {0: (f"{line}\nshort\n--", 0), 1: (f"{other}\nshorts\n--", 2), 2: ("", 1), 3: (None, 0), 4: ("", 0)}
 
 
 def test_licences_are_found_by_line(spark):
