@@ -76,7 +76,8 @@ def pattern_spans(text: str) -> list[Span]:
         spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
         for kind, pattern, low, high in (("card", _CARD, 14, 19), ("phone", _PHONE, 10, 15)):
             for m in pattern.finditer(text):
-                digits = "".join(_DIGIT.findall(m[0])) if len(m[0]) < 1000 else ""
+                # A long card match has too many digits; a phone number may be padded to any length.
+                digits = "".join(_DIGIT.findall(m[0])) if kind == "phone" or len(m[0]) < 1000 else ""
                 if low <= len(digits) <= high and (kind == "phone" or _passes_luhn(digits)):
                     spans.append((*m.span(), kind))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))

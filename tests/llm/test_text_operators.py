@@ -175,6 +175,8 @@ def test_private_data_patterns_and_repeats():
         ("email", "a@b.example.com"), ("email", "_x@y.org"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"),
         ("phone", "+1 (555) 010-2030"),
     ]
+    padded = "+1 555" + "." * 2000 + "0102030"
+    assert private_data.pattern_spans(padded) == [(0, len(padded), "phone")]
     secret = "token = 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b and in 2021 we sold 12 of them"
     found = private_data.model_spans(secret, [], private_data.train_entity_model())
     assert [(k, secret[a:b]) for a, b, k in found] == [("secret", "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b")]
