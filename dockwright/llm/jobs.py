@@ -7,12 +7,25 @@ row per document, page or piece, keyed by its id.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwright.llm import benchmark_leaks, duplicate_lines, licence_scan, near_duplicates, outlier_rules, packing, private_data, url_rules, web_archives
-from dockwright.llm import quality_scores
+from dockwright.llm import (
+    benchmark_leaks,
+    duplicate_lines,
+    language_profiles,
+    licence_scan,
+    merkle_manifest,
+    near_duplicates,
+    outlier_rules,
+    packing,
+    private_data,
+    quality_scores,
+    url_rules,
+    web_archives,
+)
 from dockwright.session import cut_lineage, work_dir
 
 #: Crawl policy: which hosts and sections may be used.
@@ -122,3 +135,30 @@ def private_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     ]
     digest = F.sha2(_span_list("pattern_spans").cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), _span_list("spans").alias("spans"))
+
+
+#: What the leaf of a document covers in the manifest.
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Merkle tree of all documents, with every fifth one or so tampered with to see that it shows.
+
+    Tampering lower-cases the letters A to Z of the text.
+    """
+    docs = _table(spark, source_dir, "documents")
+    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = merkle_manifest.row_digest([text if c == "text" else F.col(c) for c in MANIFEST_COLUMNS])
+    shown = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, tampered)
+    return merkle_manifest.manifest(docs, MANIFEST_COLUMNS, presented=shown)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those that name theirs."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    profiles = language_profiles.learn_profiles(docs.where(~held_out))
+    found = docs.select(
+        "doc_id", held_out.alias("held_out"), language_profiles.predict_language(F.col("text"), profiles).alias("found")
+    )
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
