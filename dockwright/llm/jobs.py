@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import string
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from dockwright.llm import (
     packing,
     private_data,
     quality_scores,
+    spelling_variants,
     url_rules,
     web_archives,
 )
@@ -162,3 +164,27 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), language_profiles.predict_language(F.col("text"), profiles).alias("found")
     )
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+#: A word: letters of Latin alphabets.
+WORD = "[A-Za-z\u00C0-\u00FF]+"
+WORD_CHARS = 5
+WORD_COUNT = 3
+
+
+def _with_slips(doc_id: str, word: str) -> str:
+    """``word``, but in one of 97 cases, by the document, without one of its letters."""
+    drawn = zlib.crc32(f"{doc_id}:{word}".encode())
+    if drawn % 97:
+        return word
+    at = drawn % len(word)
+    return word[:at] + word[at + 1 :]
+
+
+def spelling_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of all documents with their more frequent spellings, after slips were put into some.
+
+    Words have at least five letters and occur at least three times.
+    """
+    words = spelling_variants.count_words(_table(spark, source_dir, "documents"), WORD, _with_slips)
+    return spelling_variants.spelling_variants(words.where((F.length("word") >= WORD_CHARS) & (F.col("n") >= WORD_COUNT)))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 #: N-grams of a profile.
 PROFILE_GRAMS = 300
-#: Code points that are counted at once, which bounds the memory that a very long text takes.
+#: Code points that are counted at once, which bounds the memory that a very long text takes.  A word across
+#: two parts counts as two.
 CHUNK_CHARS = 1 << 20
 CODE_BITS = 21
 SPACE = ord(" ")
@@ -39,26 +41,34 @@ class LanguageProfiles:
     ranks: np.ndarray
 
 
-def _words(text: Column) -> Column:
-    """The text in lower case, with one space for everything between words; null gives an empty text."""
-    return F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{M}]+", " ")
+@cache
+def _letter_codes() -> np.ndarray:
+    """For each code point, that of its letter in lower case, or of a space if it is no letter."""
+    surrogates = range(0xD800, 0xE000)
+    return np.array(
+        [ord(c.lower()[0]) if i not in surrogates and (c := chr(i)).isalpha() else SPACE for i in range(0x110000)], np.int64
+    )
+
+
+def _word_codes(text: str) -> np.ndarray:
+    """Code points of a text's words in lower case, with one space before, between and after them."""
+    codes = _letter_codes()[np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)]
+    spaces = codes == SPACE
+    return codes[~spaces | np.append(True, ~spaces[:-1])]
 
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of words, in order, and how often each occurs."""
+    """Distinct n-grams of a text, in order, and how often each occurs; none for a text without a letter."""
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     for start in range(0, len(text), CHUNK_CHARS):
-        # Two letters more, for the n-grams that start in this part.
-        part = text[start : start + CHUNK_CHARS + 2]
-        codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        here = min(CHUNK_CHARS, len(part))
-        singles = codes[:here]
-        pairs = (codes[:-1] << CODE_BITS | codes[1:])[:here]
-        triples = (codes[:-2] << 2 * CODE_BITS | codes[1:-1] << CODE_BITS | codes[2:])[:here]
+        codes = _word_codes(text[start : start + CHUNK_CHARS])
+        if len(codes) < 3:
+            continue
         # A space inside three letters would join two words.
-        found = np.concatenate([singles[singles != SPACE], pairs, triples[codes[1:-1][:here] != SPACE]])
+        triples = (codes[:-2] << 2 * CODE_BITS | codes[1:-1] << CODE_BITS | codes[2:])[codes[1:-1] != SPACE]
+        found = np.concatenate([codes[codes != SPACE], codes[:-1] << CODE_BITS | codes[1:], triples])
         new, n = np.unique(found, return_counts=True)
-        if start:
+        if len(grams):
             new, where = np.unique(np.concatenate([grams, new]), return_inverse=True)
             n = np.bincount(where, np.concatenate([counts, n])).astype(np.int64)
         grams, counts = new, n
@@ -66,21 +76,17 @@ def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def profile(text: str) -> np.ndarray:
-    """The most frequent n-grams of words, most frequent first, ties by code point."""
+    """The most frequent n-grams of a text, most frequent first, ties by code point."""
     grams, counts = count_grams(text)
     return grams[np.argsort(-counts, kind="stable")[:PROFILE_GRAMS]]
 
 
-def _framed(words: str) -> str:
-    return f" {words.strip()} "
-
-
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = batch.to_pandas()
-        for language, texts in rows.groupby("lang")["words"]:
-            # Texts are joined by a space, like words, so no n-gram spans two of them.
-            grams, counts = count_grams(_framed(" ".join(map(str.strip, texts))))
+        for language, texts in rows.groupby("lang")["text"]:
+            # Joined by a space, like words, so no n-gram spans two texts.
+            grams, counts = count_grams(" ".join(texts))
             yield pa.RecordBatch.from_pydict({"lang": [language] * len(grams), "gram": grams, "n": counts})
 
 
@@ -90,9 +96,8 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     Rows without a language or a letter teach nothing.  Equal texts count as
     often as they occur.  A table that teaches nothing gives no languages.
     """
-    texts = docs.select(F.col(lang_col).cast("string").alias("lang"), _words(F.col(text_col)).alias("words"))
-    taught = texts.where(F.col("lang").isNotNull() & F.col("words").rlike(r"\p{L}"))
-    counts = taught.mapInArrow(_count_batches, "lang string, gram bigint, n bigint")
+    texts = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+    counts = texts.dropna().mapInArrow(_count_batches, "lang string, gram bigint, n bigint")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     ranked = counts.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < PROFILE_GRAMS)
@@ -105,9 +110,8 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     return LanguageProfiles(languages, grams, ranks)
 
 
-def distances(text: str, profiles: LanguageProfiles) -> np.ndarray:
-    """Mean out-of-place distance of words to each language, from 0 to 1."""
-    own = profile(text)
+def distances(own: np.ndarray, profiles: LanguageProfiles) -> np.ndarray:
+    """Mean out-of-place distance of a text's profile to each language, from 0 to 1."""
     at = np.minimum(np.searchsorted(profiles.grams, own), len(profiles.grams) - 1)
     ranks = profiles.ranks[at]
     known = (profiles.grams[at] == own)[:, None] & (ranks >= 0)
@@ -126,13 +130,14 @@ def predict_language(text: Column, profiles: LanguageProfiles) -> Column:
     @F.pandas_udf("lang_pred string, score double")
     def nearest(texts: pd.Series) -> pd.DataFrame:
         found = []
-        for words in texts:
-            if not profiles.languages or not any(map(str.isalpha, words)):
+        for text in texts:
+            own = profile(text or "")
+            if not profiles.languages or not len(own):
                 found.append(("und", 0.0))
                 continue
-            apart = distances(_framed(words), profiles)
+            apart = distances(own, profiles)
             best = int(apart.argmin())
             found.append((profiles.languages[best], 1.0 - float(apart[best])))
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return nearest(_words(text))
+    return nearest(text.cast("string"))
