@@ -172,13 +172,11 @@ WORD_CHARS = 5
 WORD_COUNT = 3
 
 
-def _with_slips(doc_id: str, word: str) -> str:
-    """``word``, but in one of 97 cases, by the document, without one of its letters."""
-    drawn = zlib.crc32(f"{doc_id}:{word}".encode())
-    if drawn % 97:
-        return word
-    at = drawn % len(word)
-    return word[:at] + word[at + 1 :]
+def _slips(doc_id: str, words: set[str]) -> dict[str, str]:
+    """About one in 97 of a document's words, without one of its letters."""
+    start = zlib.crc32(f"{doc_id}:".encode())
+    drawn = ((word, zlib.crc32(word.encode(), start)) for word in words)
+    return {word: word[: n % len(word)] + word[n % len(word) + 1 :] for word, n in drawn if n % 97 == 0}
 
 
 def spelling_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,5 +184,5 @@ def spelling_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Words have at least five letters and occur at least three times.
     """
-    words = spelling_variants.count_words(_table(spark, source_dir, "documents"), WORD, _with_slips)
+    words = spelling_variants.count_words(_table(spark, source_dir, "documents"), WORD, _slips)
     return spelling_variants.spelling_variants(words.where((F.length("word") >= WORD_CHARS) & (F.col("n") >= WORD_COUNT)))

@@ -47,13 +47,18 @@ LETTERS = 128
 
 
 def count_words(
-    docs: DataFrame, pattern: str, spell: Callable[[str, str], str], id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    pattern: str,
+    respelt: Callable[[str, set[str]], dict[str, str]] | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """``(word, n)``: how often each word occurs in all texts.
 
     Words are what ``pattern`` matches after the letters A to Z are lower-cased.
-    ``spell`` takes the document's id as text and the word, and returns the word
-    to count, which may be empty to count none.  Null texts have no words.
+    ``respelt`` takes a document's id as text and its words, and names those to
+    count under another spelling, or under an empty one for not at all.  Null
+    texts have no words.
     """
     words = re.compile(pattern)
 
@@ -69,8 +74,12 @@ def count_words(
         for batch in batches:
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"].to_pylist()):
                 # Lower case of bytes changes A to Z alone.
-                for word, n in Counter(words.findall(text.encode().lower().decode())).items():
-                    counts[spell(doc, word)] += n
+                found = words.findall(text.encode().lower().decode())
+                counts.update(found)
+                for word, other in respelt(doc, set(found)).items() if respelt else ():
+                    n = found.count(word)
+                    counts[word] -= n
+                    counts[other] += n
                 if len(counts) > COUNTED_AT_ONCE:
                     yield flush()
         yield flush()
@@ -79,7 +88,7 @@ def count_words(
         F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("doc"), F.col(text_col).cast("string").alias("text")
     )
     parts = texts.where("text is not null").mapInArrow(count, "word string, n bigint")
-    return parts.where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
+    return parts.where("word != ''").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
