@@ -87,7 +87,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for language, texts in rows.groupby("lang")["text"]:
             # Joined by a space, like words, so no n-gram spans two texts.
             grams, counts = count_grams(" ".join(texts))
-            yield pa.RecordBatch.from_pydict({"lang": [language] * len(grams), "gram": grams, "n": counts})
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(grams), pa.string()), "gram": grams, "n": counts})
 
 
 def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageProfiles:

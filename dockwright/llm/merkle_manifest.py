@@ -118,7 +118,7 @@ def _climb(key: tuple, nodes: pa.Table) -> pa.Table:
 def _steps(leaves: DataFrame) -> list[DataFrame]:
     """The leaves of all trees, the roots of their blocks, the roots of those, and at last one root a tree."""
     steps, largest = [leaves], leaves.agg(F.max("size")).first()[0] or 0
-    while largest > 1:
+    while largest > 1 or len(steps) == 1:
         blocks = _by_block(steps[-1].select("tree", "at", "size", "digest"))
         steps.append(cut_lineage(blocks.applyInArrow(_climb, "tree string, at bigint, size bigint, digest string")))
         largest = -(-largest // BLOCK)
