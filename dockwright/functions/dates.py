@@ -91,6 +91,12 @@ def utc_wall_clock(ts: Column | str) -> Column:
     )
 
 
+def utc_text(ts: Column | str) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC, whatever the session zone; null stays null."""
+    micros = F.pmod(F.unix_micros(F.col(ts) if isinstance(ts, str) else ts), F.lit(1_000_000)).cast("string")
+    return F.concat(F.substring(utc_wall_clock(ts).cast("string"), 1, 19), F.lit("."), F.lpad(micros, 6, "0"))
+
+
 def days_frame(spark, days, name: str = "trip_date"):
     """A one-column DataFrame of the given days, built on the JVM (no Python rows)."""
     values = [F.lit(as_date(d)) for d in days]

@@ -20,3 +20,16 @@ def collation_key(col: Column | str, collation: str = CASE_ACCENT_INSENSITIVE) -
     """The value under a collation, so that equal-under-collation values group together."""
     c = F.col(col) if isinstance(col, str) else col
     return F.collate(c, collation)
+
+
+def case_folded(col: Column | str) -> Column:
+    """The text under full Unicode case folding: ``Straße`` equals ``STRASSE``, ``Zoë`` is not ``Zoe``.
+
+    Lower, upper and lower case in turn fold every letter but the dotless i,
+    which upper case would merge with i, so it is set aside as a private
+    character meanwhile.  That step between them also keeps the optimiser from
+    dropping all but the last change of case.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    upper = F.upper(F.translate(F.lower(c), "\u0131", "\ue000"))
+    return F.lower(F.translate(upper, "\ue000", "\u0131"))

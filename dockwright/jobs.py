@@ -15,7 +15,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwright.operators import approx, asof, audits, cleaning, facts, gates, graph, learn, periods, scd2
+from dockwright.operators import (
+    approx,
+    asof,
+    audits,
+    changes,
+    cleaning,
+    facts,
+    gates,
+    graph,
+    learn,
+    periods,
+    release,
+    reloads,
+    repairs,
+    scd2,
+)
 from dockwright.sources import tables
 
 # SQL (DuckDB) stating what the landing-file and partitioned-table jobs return.
@@ -241,6 +256,11 @@ def membership_active_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def member_churn_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members per month who let their membership lapse for over 30 days, and who came back."""
+    return periods.churn_monthly(tables.memberships(spark, source_dir), "dw_member_id")
+
+
 def membership_plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plan renewals and changes between members' consecutive membership periods."""
     return periods.plan_changes(tables.memberships(spark, source_dir))
@@ -303,6 +323,61 @@ def daily_fact_clean(spark: SparkSession, source_dir: str, day: dt.date = RUN_DA
     return cleaning.daily_fact_clean(tables.trips(spark, source_dir), day)
 
 
+def trip_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each corrected re-delivery of a trip changed, column by column.
+
+    Trips whose deliveries have no known order go to a table of their own beside the log.
+    """
+    from dockwright.session import work_dir
+    from dockwright.sources import writes
+
+    root = work_dir(spark, "trip_changes")
+    log, left_out = changes.change_log(tables.trips(spark, source_dir))
+    writes.table_overwrite(left_out, f"{root}/left_out")
+    writes.table_overwrite(log, f"{root}/changes")
+    return writes.read_table(spark, f"{root}/changes", log.schema)
+
+
+def trips_station_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All trips in a new table, with missing station ids filled in from the station names."""
+    from dockwright import schemas
+    from dockwright.session import work_dir
+    from dockwright.sources import writes
+
+    target = work_dir(spark, "repaired_trips")
+    repaired = repairs.fill_station_ids(tables.trips(spark, source_dir), tables.stations(spark, source_dir))
+    writes.table_overwrite(repaired, target)
+    return writes.read_table(spark, target, schemas.TRIPS)
+
+
+def member_key_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Memberships under the surviving keys of members registered twice.
+
+    The merged members and the replaced keys go to tables of their own.
+    """
+    from dockwright.session import work_dir
+    from dockwright.sources import writes
+
+    root = work_dir(spark, "merged_members")
+    merged, replaced = repairs.merge_members(tables.members(spark, source_dir))
+    writes.table_overwrite(merged, f"{root}/members")
+    writes.table_overwrite(replaced, f"{root}/replaced_keys")
+    stored = writes.read_table(spark, f"{root}/replaced_keys", replaced.schema)
+    return repairs.follow_merged_keys(tables.memberships(spark, source_dir), stored)
+
+
+def trips_public_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trip log without ids, and with rider details only where at least five members share them."""
+    return release.public_release(tables.trips(spark, source_dir))
+
+
+def nightly_reload_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each day's total that the nightly loads published, late trips included."""
+    from dockwright.session import work_dir
+
+    return reloads.publish_reloads(tables.trips(spark, source_dir), work_dir(spark, "day_versions"))
+
+
 # --- approximate statistics ----------------------------------------------------
 
 

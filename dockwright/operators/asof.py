@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwright.functions.dates import plus_hours, utc_day, utc_wall_clock
-from dockwright.functions.sizing import broadcast_if_small
 
 STATION_VERSION_ASOF_SQL = """
 WITH t AS (
@@ -62,8 +61,8 @@ def station_version_asof(trips: DataFrame, versions: DataFrame) -> DataFrame:
 
     A version is valid at the trip's start (as UTC wall-clock time) when it
     started no later and its last day, plus 24 hours, is after the start (or
-    it is open).  The dimension history is a catalogue that does not grow
-    with trip volume; it is broadcast after a row-count check.
+    it is open).  Adaptive execution broadcasts the history, a catalogue,
+    where it is small, and splits the trips of a busy station where it is not.
     """
     keys = ["trip_id", "start_date", "start_station_id"]
     t = trips.where(
@@ -80,7 +79,7 @@ def station_version_asof(trips: DataFrame, versions: DataFrame) -> DataFrame:
         & (F.col("_vs") <= F.col("_t"))
         & (F.col("_ve").isNull() | (F.col("_t") < plus_hours("_ve", 24)))
     )
-    matched = t.join(broadcast_if_small(v), valid, "left")
+    matched = t.join(v, valid, "left")
     return _latest_valid(matched, keys, "dw_station_id", "_vs", "dw_station_id")
 
 

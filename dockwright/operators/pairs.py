@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,18 +71,12 @@ def _positions(offsets: dict[int, int]):
     return run
 
 
-def overlapping_pairs(
-    df: DataFrame, key: str, id_col: str, start: str, end: str, small_input_rows: int | None = None
-) -> DataFrame:
+def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str) -> DataFrame:
     """``(key, id_a, id_b)`` for every overlapping pair of one key's periods, ``id_a < id_b``.
 
     Rows with a null key or start take no part; a null end is open.
-    ``id_col`` must identify a period.  Inputs up to ``small_input_rows``
-    rows (default ``sequence.SMALL_INPUT_ROWS``; 0 forces the range path)
-    count positions with a window per key instead of global ranges.
+    ``id_col`` must identify a period.
     """
-    from dockwright.operators.sequence import SMALL_INPUT_ROWS
-
     rows = df.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(
         F.col(key).alias("k"), F.col(id_col).alias("id"), F.col(start).alias("s"), F.col(end).alias("e")
     )
@@ -102,22 +96,15 @@ def overlapping_pairs(
             )
         ).alias("ev"),
     ).select("k", "id", "s", "e", F.col("ev.t").alias("t"), F.col("ev.kind").alias("kind"))
-    limit = SMALL_INPUT_ROWS if small_input_rows is None else small_input_rows
-    if limit > 0 and rows.limit(limit + 1).count() <= limit:
-        # Positions within each key, by a running count of its start events.
-        w = Window.partitionBy("k").orderBy("t", "kind", "id").rowsBetween(Window.unboundedPreceding, -1)
-        is_start = F.when(F.col("kind") == _START, F.lit(1)).otherwise(F.lit(0))
-        placed = events.withColumn("before", F.coalesce(F.sum(is_start).over(w), F.lit(0)).cast("long"))
-    else:
-        order = [F.col(c).asc() for c in ("k", "t", "kind", "id")]
-        ranged = cut_lineage(events.repartitionByRange(*order).sortWithinPartitions(*order))
-        counts = ranged.mapInArrow(_local_counts, "part int, starts long").collect()
-        offsets, running = {}, 0
-        for r in sorted(counts, key=lambda r: r["part"]):
-            offsets[r["part"]] = running
-            running += r["starts"]
-        schema = T.StructType(list(ranged.schema.fields) + [T.StructField("before", T.LongType())])
-        placed = cut_lineage(ranged.mapInArrow(_positions(offsets), schema))
+    order = [F.col(c).asc() for c in ("k", "t", "kind", "id")]
+    ranged = cut_lineage(events.repartitionByRange(*order).sortWithinPartitions(*order))
+    counts = ranged.mapInArrow(_local_counts, "part int, starts long").collect()
+    offsets, running = {}, 0
+    for r in sorted(counts, key=lambda r: r["part"]):
+        offsets[r["part"]] = running
+        running += r["starts"]
+    schema = T.StructType(list(ranged.schema.fields) + [T.StructField("before", T.LongType())])
+    placed = cut_lineage(ranged.mapInArrow(_positions(offsets), schema))
 
     starts = placed.where(F.col("kind") == _START).select(
         "k", F.col("before").alias("pos"), F.col("id").alias("id_b"), F.col("e").alias("e_b")

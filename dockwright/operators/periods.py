@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwright.functions.dates import as_date, format_day, plus_hours
@@ -33,7 +33,7 @@ from dockwright.functions.text import normalised_label
 from dockwright.operators.facts import day_range
 from dockwright.operators.islands import label_islands
 from dockwright.operators.pairs import overlapping_pairs
-from dockwright.operators.sequence import SMALL_INPUT_ROWS, with_next_value
+from dockwright.operators.sequence import with_next_value
 
 START, END = "start_dttm", "end_dttm"
 
@@ -127,6 +127,20 @@ FROM days LEFT JOIN memberships m
 GROUP BY days.day
 """
 
+MEMBER_CHURN_MONTHLY_SQL = """
+WITH r AS (
+  SELECT DISTINCT dw_member_id AS m, start_dttm AS s, end_dttm AS e FROM memberships
+  WHERE dw_member_id IS NOT NULL AND start_dttm IS NOT NULL AND (end_dttm IS NULL OR end_dttm >= start_dttm)),
+lapses AS (
+  SELECT DISTINCT a.m, a.e FROM r a WHERE a.e IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM r b WHERE b.m = a.m AND b.s <= a.e + INTERVAL 720 HOUR AND (b.e IS NULL OR b.e > a.e))),
+returns AS (SELECT l.m, MIN(r.s) AS s FROM lapses l JOIN r ON r.m = l.m AND r.s > l.e GROUP BY l.m, l.e),
+c AS (SELECT CAST(date_trunc('month', e) AS DATE) AS month, COUNT(DISTINCT m) AS churned FROM lapses GROUP BY 1),
+b AS (SELECT CAST(date_trunc('month', s) AS DATE) AS month, COUNT(DISTINCT m) AS returned FROM returns GROUP BY 1)
+SELECT COALESCE(c.month, b.month) AS month, COALESCE(churned, 0) AS churned, COALESCE(returned, 0) AS returned
+FROM c FULL JOIN b ON c.month = b.month
+"""
+
 MEMBERSHIP_PLAN_CHANGES_SQL = """
 WITH n AS (
   SELECT dw_member_id, dw_membership_id, plan, price_cents,
@@ -275,7 +289,6 @@ def period_overlap_pairs(
     id_col: str,
     start: str = START,
     end: str = END,
-    small_input_rows: int | None = None,
 ) -> DataFrame:
     """Every pair of one key's periods that overlap, not only neighbours.
 
@@ -286,7 +299,7 @@ def period_overlap_pairs(
     periods are paired wholesale.
     """
     prefix = _pair_prefix(id_col)
-    found = overlapping_pairs(df, key, id_col, start, end, small_input_rows)
+    found = overlapping_pairs(df, key, id_col, start, end)
     return found.select(
         key, F.col("id_a").alias(f"{prefix}_a"), F.col("id_b").alias(f"{prefix}_b")
     )
@@ -303,7 +316,6 @@ def period_islands(
     start: str = START,
     end: str = END,
     tolerance_hours: int = 24,
-    small_input_rows: int | None = None,
 ) -> DataFrame:
     """Merge one key's overlapping or nearly contiguous periods into islands of coverage.
 
@@ -311,11 +323,7 @@ def period_islands(
     after the other ends; chains of links form one island.  Rows with a null
     key or start, or ending before they start, are left out.  Output: key,
     ``island_start``, ``island_end`` (null when any period is open) and
-    ``periods`` (rows in the island).
-
-    Inputs up to ``small_input_rows`` rows (default
-    ``sequence.SMALL_INPUT_ROWS``; 0 forces the range path) use a window per
-    key; larger ones use ``islands.label_islands``, which splits a hot key
+    ``periods`` (rows in the island).  A key with very many periods is split
     across tasks.
     """
     rows = df.where(
@@ -323,30 +331,42 @@ def period_islands(
         & F.col(start).isNotNull()
         & (F.col(end).isNull() | (F.col(end) >= F.col(start)))
     ).select(key, start, end)
-    limit = SMALL_INPUT_ROWS if small_input_rows is None else small_input_rows
-    if limit > 0 and rows.limit(limit + 1).count() <= limit:
-        before = Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
-        prev_end = F.max(end).over(before)
-        prev_open = F.max(F.col(end).isNull().cast("int")).over(before)
-        starts_island = (
-            F.when(prev_open.isNull(), F.lit(1))
-            .when(prev_open == 1, F.lit(0))
-            .when(F.col(start) > plus_hours(prev_end, tolerance_hours), F.lit(1))
-            .otherwise(F.lit(0))
-        )
-        running = Window.partitionBy(key).orderBy(start).rowsBetween(Window.unboundedPreceding, 0)
-        labelled = rows.withColumn("_new", starts_island).withColumn("_island", F.sum("_new").over(running))
-        island = [key, "_island"]
-    else:
-        labelled = label_islands(rows, key, start, end, dt.timedelta(hours=tolerance_hours))
-        island = [key, "_island_part", "_island_idx"]
-    return labelled.groupBy(*island).agg(
+    labelled = label_islands(rows, key, start, end, dt.timedelta(hours=tolerance_hours))
+    return labelled.groupBy(key, "_island_part", "_island_idx").agg(
         F.min(start).alias("island_start"),
         F.when(F.count(F.lit(1)) == F.count(end), F.max(end)).alias("island_end"),
         F.count(F.lit(1)).alias("periods"),
     ).select(key, "island_start", "island_end", "periods")
 
 
+def churn_monthly(
+    df: DataFrame, key: str, start: str = START, end: str = END, tolerance_hours: int = 720
+) -> DataFrame:
+    """Per calendar month, keys whose coverage lapsed in it and keys that came back in it.
+
+    A key lapses at the end of a span of coverage that no period continues
+    within ``tolerance_hours``, and returns with its next span.  Months with
+    neither are left out.  Rows are used as in ``period_islands``.
+    """
+    spans = period_islands(df, key, start, end, tolerance_hours)
+    firsts = spans.groupBy(key).agg(F.min("island_start").alias("first"))
+    returned = F.when(F.col("island_start") > F.col("first"), F.col("island_start"))
+    events = spans.join(firsts, key).select(
+        key,
+        F.inline(
+            F.array(
+                F.struct(F.col("island_end").alias("at"), F.lit(True).alias("lapse")),
+                F.struct(returned.alias("at"), F.lit(False).alias("lapse")),
+            )
+        ),
+    )
+    # Each key once a month and kind, so that the count of a month is a plain sum.
+    monthly = events.where("at is not null").select(key, F.trunc("at", "month").alias("month"), "lapse").distinct()
+    return monthly.groupBy("month").agg(
+        F.count_if("lapse").alias("churned"), F.count_if(~F.col("lapse")).alias("returned")
+    )
+
+
 def active_keys_daily(
     df: DataFrame,
     key: str,

@@ -175,16 +175,13 @@ def test_next_value_across_ranges_with_a_hot_key(spark):
         data.append((k, s, e))
     df = spark.createDataFrame(data, "k int, s int, e int").repartition(5)
     expected = _brute_next(data)
-    assert rows(with_next_value(df, ["k"], ["s", "e"], "s", "nxt", small_input_rows=0)) == expected
     assert rows(with_next_value(df, ["k"], ["s", "e"], "s", "nxt")) == expected
 
 
 def test_next_value_single_row_and_empty(spark):
     one = spark.createDataFrame([(1, 5, 6)], "k int, s int, e int")
-    for limit in (0, None):
-        got = with_next_value(one, ["k"], ["s", "e"], "s", "nxt", small_input_rows=limit)
-        assert rows(got) == Counter({(1, 5, 6, None): 1})
-        assert with_next_value(one.limit(0), ["k"], ["s", "e"], "s", "nxt", small_input_rows=limit).count() == 0
+    assert rows(with_next_value(one, ["k"], ["s", "e"], "s", "nxt")) == Counter({(1, 5, 6, None): 1})
+    assert with_next_value(one.limit(0), ["k"], ["s", "e"], "s", "nxt").count() == 0
 
 
 def _brute_pairs(data):
@@ -209,11 +206,9 @@ def test_overlap_pairs_match_brute_force(spark):
         data.append((k, i, s, e))
     df = spark.createDataFrame(data, "k int, dw_membership_id int, start_dttm timestamp_ntz, end_dttm timestamp_ntz")
     expected = _brute_pairs(data)
-    for limit in (None, 0):
-        found = periods.period_overlap_pairs(df, "k", "dw_membership_id", small_input_rows=limit)
-        got = [tuple(r) for r in found.collect()]
-        assert set(got) == expected
-        assert len(got) == len(expected)
+    got = [tuple(r) for r in periods.period_overlap_pairs(df, "k", "dw_membership_id").collect()]
+    assert set(got) == expected
+    assert len(got) == len(expected)
 
 
 def test_overlap_pairs_ties_touching_and_open(spark):
@@ -227,9 +222,7 @@ def test_overlap_pairs_ties_touching_and_open(spark):
         (2, 7, d(0), d(0)),                          # zero length
     ]
     df = spark.createDataFrame(data, "k int, dw_membership_id int, start_dttm timestamp_ntz, end_dttm timestamp_ntz")
-    for limit in (None, 0):
-        got = {tuple(r) for r in periods.period_overlap_pairs(df, "k", "dw_membership_id", small_input_rows=limit).collect()}
-        assert got == _brute_pairs(data)
+    assert {tuple(r) for r in periods.period_overlap_pairs(df, "k", "dw_membership_id").collect()} == _brute_pairs(data)
 
 
 def _brute_islands(data, tol=dt.timedelta(hours=24)):
@@ -264,13 +257,12 @@ def _brute_islands(data, tol=dt.timedelta(hours=24)):
     return out
 
 
-@pytest.mark.parametrize("path", ["window", "ranges"])
-def test_islands_match_brute_force(spark, path):
+def test_islands_match_brute_force(spark):
     rnd = random.Random(9)
     base = dt.datetime(2018, 1, 1)
     data = []
     for _ in range(1500):
-        # Key 1 holds most rows, so on the range path it spans several ranges.
+        # Key 1 holds most rows, so it spans several ranges.
         k = rnd.choice([1] * 8 + [2, 3, 4, None])
         s = None if rnd.random() < 0.03 else base + dt.timedelta(days=rnd.randrange(900), hours=rnd.choice([0, 6, 18]))
         e = None if rnd.random() < 0.01 else (s or base) + dt.timedelta(days=rnd.randrange(-3, 6))
@@ -279,7 +271,7 @@ def test_islands_match_brute_force(spark, path):
     previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     try:
-        got = rows(periods.period_islands(df, "k", small_input_rows=0 if path == "ranges" else None))
+        got = rows(periods.period_islands(df, "k"))
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     assert got == _brute_islands(data)
@@ -291,7 +283,7 @@ def test_islands_carry_across_many_ranges(spark):
     data = [(5, base + dt.timedelta(days=i), base + dt.timedelta(days=i, hours=30)) for i in range(400)]
     data += [(6, base, None), (6, base + dt.timedelta(days=900), base + dt.timedelta(days=901))]
     df = spark.createDataFrame(data, "k int, start_dttm timestamp_ntz, end_dttm timestamp_ntz")
-    got = rows(periods.period_islands(df, "k", small_input_rows=0))
+    got = rows(periods.period_islands(df, "k"))
     assert got == _brute_islands(data)
 
 
@@ -388,16 +380,18 @@ def test_rider_type_trims_any_white_space(spark):
     assert got == {("subscriber", 3), ("customer", 1), (None, 1)}
 
 
-def test_next_value_carries_a_struct_on_both_paths(spark):
+def test_next_value_carries_a_struct(spark):
     data = [(k, s, f"p{k}{s}") for k in (1, 1, 1, 2, 2, None) for s in range(40)]
     df = spark.createDataFrame(data, "k int, s int, plan string")
     df = df.selectExpr("k", "s", "named_struct('s', s, 'plan', plan) AS v")
-    expected = None
-    for limit in (None, 0):
-        got = rows(with_next_value(df, ["k"], ["s"], "v", "nxt", small_input_rows=limit).selectExpr("k", "s", "nxt.plan"))
-        expected = expected or got
-        assert got == expected
-    assert sum(1 for (k, s, p) in expected.elements() if p is None) == 3  # the last row of keys 1, 2 and null
+    got = rows(with_next_value(df, ["k"], ["s"], "v", "nxt").selectExpr("k", "s", "nxt.s", "nxt.plan"))
+    # Rows with the same key and order are interchangeable, so a row's plan follows from its order.
+    copies = Counter(k for k in (1, 1, 1, 2, 2, None))
+    expected = Counter()
+    for k, n in copies.items():
+        order = [s for s in range(40) for _ in range(n)]
+        expected.update((k, s, t, None if t is None else f"p{k}{t}") for s, t in zip(order, order[1:] + [None]))
+    assert got == expected
 
 
 def test_member_plan_at_trip_matches_brute_force(spark):
@@ -437,23 +431,3 @@ def test_member_plan_at_trip_matches_brute_force(spark):
         expected[(tid, start.replace(tzinfo=None), mid)] = best[1] if best else None
     got = {(k[0], k[1].replace(tzinfo=None) if k[1].tzinfo else k[1], k[2]): v for k, v in got.items()}
     assert got == expected
-
-
-def test_range_paths_agree_with_window_paths_on_dirty_tables(spark):
-    import os
-
-    from dockwright.sources import tables
-
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    m = tables.memberships(spark, folder)
-    base = m.select("dw_member_id", "start_dttm", "end_dttm")
-    keys, order = ["dw_member_id"], ["start_dttm", "end_dttm"]
-    assert rows(with_next_value(base, keys, order, "start_dttm", "n")) == rows(
-        with_next_value(base, keys, order, "start_dttm", "n", small_input_rows=0)
-    )
-    assert rows(periods.period_islands(m, "dw_member_id")) == rows(
-        periods.period_islands(m, "dw_member_id", small_input_rows=0)
-    )
-    assert rows(periods.period_overlap_pairs(m, "dw_member_id", "dw_membership_id")) == rows(
-        periods.period_overlap_pairs(m, "dw_member_id", "dw_membership_id", small_input_rows=0)
-    )

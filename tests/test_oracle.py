@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dockwright import jobs
-from dockwright.operators import asof, audits, cleaning, facts, gates, periods
+from dockwright.operators import asof, audits, changes, cleaning, facts, gates, periods, release, reloads, repairs
 from tests.compare import assert_same
 
 CASES = {
@@ -48,6 +48,11 @@ CASES = {
     "trips_quarantine": (jobs.trips_quarantine, cleaning.TRIPS_QUARANTINE_SQL),
     "trips_dedupe": (jobs.trips_dedupe, cleaning.TRIPS_DEDUPE_SQL),
     "daily_fact_clean": (jobs.daily_fact_clean, cleaning.DAILY_FACT_CLEAN_SQL),
+    "trip_change_log": (jobs.trip_change_log, changes.TRIP_CHANGE_LOG_SQL),
+    "nightly_reload_history": (jobs.nightly_reload_history, reloads.NIGHTLY_RELOAD_HISTORY_SQL),
+    "trips_public_release": (jobs.trips_public_release, release.TRIPS_PUBLIC_RELEASE_SQL),
+    "member_key_merge": (jobs.member_key_merge, repairs.MEMBER_KEY_MERGE_SQL),
+    "member_churn_monthly": (jobs.member_churn_monthly, periods.MEMBER_CHURN_MONTHLY_SQL),
     "quarantine_reason_counts": (jobs.quarantine_reason_counts, cleaning.QUARANTINE_REASON_COUNTS_SQL),
 }
 
@@ -73,7 +78,7 @@ def test_job_matches_sql_on_odd_rows(spark, name):
 
 ZONE_SENSITIVE = [
     "daily_fact", "daily_totals", "station_day_flow", "missed_by_daily_extract", "station_version_asof",
-    "member_plan_at_trip", "membership_report", "daily_trips_by_rider_type", "empty_days",
+    "member_plan_at_trip", "membership_report", "trip_change_log", "nightly_reload_history", "daily_trips_by_rider_type", "empty_days",
 ]
 
 
