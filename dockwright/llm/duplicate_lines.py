@@ -1,17 +1,20 @@
 """Near-duplicate lines across a corpus, keeping one line of each group.
 
-Lines are compared as sets of seven-character shingles, in lower case and
-without white space at either end; two lines are alike from a Jaccard similarity
-of 0.8.  Short lines are alike only when equal, and lines without a word always
-stay.  Equal lines are one node.  The MinHash signature of a line is its five
-smallest shingle hashes, and each choice of three of them is a band: alike lines
-nearly always share one.  Lines with a common band are compared on all their
-shingles, and links are merged into groups.  The first line of a group, by
-document id and position, stays; the others go.
-
-Long lines take their signature from the shingles that begin a word, short lines
-from all; in between both are used, so that alike lines always have a signature
-of the same kind.  Everything is built-in column functions.
+Lines are compared as sets of seven-character shingles, in lower case and without
+white space at either end; two lines are alike from a Jaccard similarity of 0.8.
+Lines of less than 24 characters are compared among themselves, by three-character
+shingles.  Lines without a word always stay.  Equal lines are one node.
+
+The MinHash signature of a line is its five smallest shingle hashes, and each
+choice of three of them is a band: alike lines nearly always share one.  Lines
+with a common band are compared on all their shingles, and links are merged into
+groups.  Where many related lines meet in a band, a second, sharper signature
+tells which of them are worth comparing (see ``linking``).  The first line of a
+group, by document id and position, stays; the others go.
+
+Long lines take their first signature from the shingles that begin a word, others
+from all shingles; in between both are used, so that alike lines always have a
+signature of the same kind.  Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -28,32 +31,40 @@ SHINGLE_CHARS = 7
 #: Shingles of the word-start signature are longer: shorter ones are common to unrelated lines.
 START_CHARS = 12
 SIMILARITY_PERCENT = 80
-#: Shorter lines have too few shingles to be compared by them; they are alike when equal.
-MIN_CHARS = 24
+#: Shorter lines are compared by shorter shingles, of which they have more.
+SHORT_BELOW = 24
+SHORT_SHINGLE_CHARS = 3
 SMALLEST_HASHES = 5
 BAND_HASHES = 3
+WHITE_SPACE = " \t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u2000\u2001\u2002\u2003\u2009\u200a\u202f\u3000"
 #: Lines with fewer spaces have a signature of all shingles, with more of word starts.
 ALL_SHINGLES_BELOW = 12
 WORD_STARTS_FROM = 8
+#: The sharper signature: a sample of shingle hashes, and bands of its smallest ones in several random orders.
+SAMPLE_HASHES = 64
+SHARP_BANDS = 40
+SHARP_BAND_HASHES = 14
 
 
 def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(f"(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
+    every = [F.regexp_extract_all(line, F.lit(f"(?=(.{{{n}}}))"), F.lit(1)) for n in (SHORT_SHINGLE_CHARS, SHINGLE_CHARS)]
+    return F.when(F.length(line) < SHORT_BELOW, every[0]).otherwise(every[1])
 
 
 def _word_starts(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(f" (?=(.{{{START_CHARS}}}))"), F.lit(1))
 
 
-def _smallest(shingles: Column) -> Column:
+def _smallest(shingles: Column, n: int = SMALLEST_HASHES) -> Column:
     hashes = F.transform(shingles, lambda s: F.xxhash64(s))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SMALLEST_HASHES)
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, n)
 
 
 def _bands(hashes: str) -> Column:
-    """Band keys of a column of smallest hashes; missing hashes leave shorter bands."""
+    """Band keys of a column of smallest hashes.  Missing hashes leave shorter bands, and none without any."""
     chosen = combinations(range(SMALLEST_HASHES), BAND_HASHES)
-    return F.array(*(F.xxhash64(*(F.get(hashes, F.lit(i)) for i in band)) for band in chosen))
+    keys = [F.when(F.size(hashes) > band[0], F.xxhash64(*(F.get(hashes, F.lit(i)) for i in band))) for band in chosen]
+    return F.coalesce(F.array_compact(F.array(*keys)), F.array().cast("array<bigint>"))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -62,7 +73,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     doc = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"))
     # Lower case is set once a text: expressions on a line are repeated wherever the line is used.
     lines = docs.select(doc.alias("doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("at", "raw"))
-    lines = lines.select("doc", "at", F.trim("raw").alias("line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
+    lines = lines.select("doc", "at", F.btrim("raw", F.lit(WHITE_SPACE)).alias("line")).where(F.col("line").rlike(r"[\p{L}\p{N}]"))
     return lines.select("doc", "at", F.unhex(F.md5("line")).alias("node"), "line")
 
 
@@ -86,17 +97,29 @@ def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(F.exists(F.array(sets), similar)).select("a", "b")
 
 
+def _sharp_buckets(texts: DataFrame) -> DataFrame:
+    """Buckets of lines by bands that only alike lines tend to share."""
+    def band(sample: Column, order: Column) -> Column:
+        ordered = F.sort_array(F.transform(sample, lambda h: F.xxhash64(h, order)))
+        return F.xxhash64(order, F.slice(ordered, 1, SHARP_BAND_HASHES))
+
+    # Exploded, the sample is made once a line and not once a band.
+    sampled = texts.select("node", F.explode(F.array(_smallest(_shingles(F.col("line")), SAMPLE_HASHES))).alias("sample"))
+    orders = F.sequence(F.lit(1), F.lit(SHARP_BANDS))
+    keys = F.transform(orders, lambda order: band(F.col("sample"), order))
+    return sampled.select(F.explode(F.array_distinct(keys)).alias("key"), "node", F.lit(0).alias("weight"))
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows ``(doc, at)`` of the lines to drop; ``doc`` has the document's ``id`` and a ``text_key``."""
     lines = _lines(docs, id_col, text_col)
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" ")))
-    long = F.length("line") >= MIN_CHARS
     signed = lines.select(
         "doc",
         "at",
         "node",
-        F.when(long & (spaces < ALL_SHINGLES_BELOW), _smallest(_shingles(F.col("line")))).alias("all_hashes"),
-        F.when(long & (spaces >= WORD_STARTS_FROM), _smallest(_word_starts(F.col("line")))).alias("start_hashes"),
+        F.when(spaces < ALL_SHINGLES_BELOW, _smallest(_shingles(F.col("line")))).alias("all_hashes"),
+        F.when(spaces >= WORD_STARTS_FROM, _smallest(_word_starts(F.col("line")))).alias("start_hashes"),
     )
     nodes = cut_lineage(
         signed.groupBy("node").agg(
@@ -106,11 +129,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.first("start_hashes").alias("start_hashes"),
         )
     )
-    bands = F.concat(
-        F.when(F.col("all_hashes").isNull(), F.array().cast("array<bigint>")).otherwise(_bands("all_hashes")),
-        F.when(F.col("start_hashes").isNull(), F.array().cast("array<bigint>")).otherwise(_bands("start_hashes")),
-    )
-    buckets = nodes.select(F.explode(F.array_distinct(bands)).alias("key"), "node")
+    bands = F.concat(_bands("all_hashes"), _bands("start_hashes"))
+    buckets = nodes.select(F.explode(F.array_distinct(bands)).alias("key"), "node", F.col("copies").alias("weight"))
     texts: list[DataFrame] = []
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -119,7 +139,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             texts.append(_line_texts(pairs, lines.select("node", "line")))
         return _alike(pairs, texts[0])
 
-    linked = link(buckets, verify)
+    def sharper(nodes: DataFrame) -> DataFrame:
+        return _sharp_buckets(texts[0].join(nodes, "node"))
+
+    linked = link(buckets, verify, sharper)
 
     placed = nodes.select("node", "first", "copies").join(linked, "node", "left")
     groups = placed.where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
@@ -138,15 +161,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     line to keep is chosen.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    gone = repeated_lines(docs, id_col, text_col).groupBy(
-        F.col("doc.id").alias("_line_doc"), F.col("doc.text_key").alias("_line_text")
-    ).agg(F.collect_set("at").alias("_gone"))
-    keyed = docs.withColumn("_text_key", F.xxhash64(text))
-    same = F.col(id_col).eqNullSafe(F.col("_line_doc")) & (F.col("_text_key") == F.col("_line_text"))
-    joined = keyed.join(gone, same, "left").withColumn("_lines", F.split(text, "\n"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
-    rest = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
-    cleaned = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(rest)
-    dropped = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("bigint")
-    others = [F.col(f"`{c}`") if c != text_col else cleaned.alias(c) for c in docs.columns if c != "dropped_lines"]
+    gone = repeated_lines(docs, id_col, text_col).groupBy("doc.id", "doc.text_key").agg(F.collect_set("at").alias("gone"))
+    # Rows travel as one column, so that no column of theirs can clash with the names used here.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    keyed = docs.select(row, F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("key"), F.split(text, "\n").alias("lines"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key"))
+    joined = keyed.join(gone, same, "left")
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    rest = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
+    cleaned = F.when(F.col("gone").isNull(), F.col("row")[text_col]).otherwise(rest)
+    dropped = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("bigint")
+    others = [(cleaned if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "dropped_lines"]
     return joined.select(*others, dropped.alias("dropped_lines"))

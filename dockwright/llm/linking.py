@@ -4,14 +4,16 @@ Banded signatures put similar items into common buckets.  ``link`` finds the
 classes that verified links between bucket mates form, without writing out all
 pairs of a bucket:
 
-1. Every member of a bucket is compared with the bucket's smallest member.
+1. Every member of a bucket is compared with one other, the bucket's leader.
    The links that hold give first classes.
-2. A link inside a class changes nothing, so only buckets that still hold
-   several classes are looked at again: there, members of different classes
-   are compared.
+2. Only members of different classes that no leader has linked are still open.
+   They get a second signature, whose bands are far more selective, so that
+   items which are merely related seldom meet again.  In those buckets, members
+   are compared with a leader once more, and then members of different classes
+   with each other.
 
-A bucket of a thousand copies costs a thousand comparisons.  No pair of bucket
-mates that could join two classes is left out.
+A bucket of a thousand copies costs a thousand comparisons, and a bucket of a
+thousand related but different items costs little more.
 """
 
 from __future__ import annotations
@@ -24,40 +26,53 @@ from pyspark.sql import functions as F
 from dockwright.operators.graph import connected_components
 from dockwright.session import cut_lineage
 
+Verify = Callable[[DataFrame], DataFrame]
 
-def link(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``(node, component)`` of every item with at least one verified link.
 
-    ``buckets`` has rows ``(key, node)``.  ``verify``
-    takes distinct pairs ``(a, b)`` and returns those that hold; the pairs of its
-    first call name every item that shares a bucket.
-    """
+def _members(buckets: DataFrame) -> DataFrame:
+    """``(key, node, leader)`` of all buckets with several members; the heaviest member leads."""
     # Dealt by key once, for both the leaders and the join with them.
     buckets = buckets.repartition("key")
-    shared = (
-        buckets.groupBy("key")
-        .agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
-        .where(F.col("leader") != F.col("_last"))
-        .drop("_last")
-    )
-    members = cut_lineage(buckets.join(shared, "key").distinct())
-    star = members.where(F.col("node") != F.col("leader"))
-    links = cut_lineage(verify(star.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()))
-    classes = connected_components(links)
+    leaders = buckets.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("first"), F.count("*").alias("n"))
+    shared = leaders.where("n > 1").select("key", F.col("first.node").alias("leader"))
+    return cut_lineage(buckets.join(shared, "key").select("key", "node", "leader"))
+
+
+def _led(members: DataFrame) -> DataFrame:
+    """Pairs of each member and its leader."""
+    pairs = members.where(F.col("node") != F.col("leader"))
+    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+
+def _open(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(key, node, component)`` of members that their leader did not settle, where these are of several classes."""
+    followers = members.where(F.col("node") != F.col("leader")).join(classes, "node", "left")
+    placed = followers.select("key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return placed.join(mixed.select("key"), "key")
 
-    placed = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (
-        placed.groupBy("key")
-        .agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-        .where(F.col("_low") != F.col("_high"))
-        .select("key")
-    )
-    open_members = cut_lineage(placed.join(mixed, "key").where(F.col("node") != F.col("leader")))
-    left, right = open_members.alias("l"), open_members.alias("r")
-    rest = left.join(
-        right, (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component"))
-    ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-    more = cut_lineage(verify(rest.distinct()))
-    if more.isEmpty():
+
+def link(buckets: DataFrame, verify: Verify, sharper: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, component)`` of every item with at least one verified link.
+
+    ``buckets`` has distinct rows ``(key, node, weight)``.  ``verify`` takes
+    distinct pairs ``(a, b)`` and returns those that hold; the pairs of its first
+    call name every item that shares a bucket.  ``sharper`` takes items (``node``)
+    and returns their buckets by the more selective signature.
+    """
+    members = _members(buckets)
+    links = cut_lineage(verify(_led(members)))
+    classes = connected_components(links)
+    unsettled = cut_lineage(_open(members, classes).select("node").distinct())
+    if unsettled.isEmpty():
         return classes
-    return connected_components(links.union(more))
+
+    members = _members(sharper(unsettled))
+    links = cut_lineage(links.union(verify(_led(members))))
+    classes = connected_components(links)
+    rest = cut_lineage(_open(members, classes))
+    left, right = rest.alias("l"), rest.alias("r")
+    apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component"))
+    pairs = left.join(right, apart).select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+    more = cut_lineage(verify(pairs.distinct()))
+    return classes if more.isEmpty() else connected_components(links.union(more))

@@ -108,6 +108,58 @@ def test_repeated_lines_keep_the_first(spark):
     assert got == {0: (f"{line}\nshort\n--", 0), 1: (f"{other}\nshorts\n--", 2), 2: ("", 1), 3: (None, 0), 4: ("", 0)}
 
 
+def _shingles(line: str) -> set[str]:
+    n = 3 if len(line) < 24 else 7
+    return {line[i : i + n] for i in range(len(line) - n + 1)}
+
+
+def _alike(a: str, b: str) -> float:
+    return len(_shingles(a) & _shingles(b)) / len(_shingles(a) | _shingles(b))
+
+
+def _edited(line: str, rand: random.Random) -> str:
+    """``line`` with letters replaced here and there, as long as it stays alike."""
+    found = line
+    while True:
+        at = rand.randrange(len(found))
+        further = found[:at] + rand.choice("xyz") + found[at + 1 :]
+        if _alike(line, further) < 0.8:
+            return found
+        found = further
+
+
+def test_nearly_all_alike_lines_are_found(spark):
+    rand = random.Random(3)
+    lines = [_prose(5000 + i, rand.choice([7, 12, 20, 60, 100])) for i in range(300)]
+    pairs = [(line, _edited(line, rand)) for line in lines]
+    assert sum(_alike(a, b) for a, b in pairs) / len(pairs) < 0.87
+    cleaned = duplicate_lines.drop_repeated_lines(_docs(spark, [line for pair in pairs for line in pair]))
+    dropped = {r.doc_id for r in cleaned.where("dropped_lines > 0").collect()}
+    assert all(i % 2 for i in dropped) and len(dropped) >= 0.95 * len(pairs)
+
+
+def test_related_lines_are_not_merged_and_alike_ones_among_them_are(spark):
+    # Three hundred versions of one line, each with a third or so of its words exchanged, and near copies of some.
+    rand = random.Random(4)
+    base = _prose(4, 60).split()
+    related = [" ".join(rand.choice(WORDS) if rand.random() < 0.3 else w for w in base) for _ in range(300)]
+    copies = [line[:-4] + "wxyz" for line in related[:40]]
+    cleaned = duplicate_lines.drop_repeated_lines(_docs(spark, related + copies)).collect()
+    dropped = {r.doc_id for r in cleaned if r.dropped_lines}
+    alike = {j for j in range(300) if any(_alike(related[i], related[j]) >= 0.8 for i in range(j))}
+    assert len(dropped & set(range(300, 340))) >= 38 and dropped - set(range(300, 340)) <= alike
+
+
+def test_lines_match_whatever_white_space_and_columns_surround_them(spark):
+    rows = [(1, "All rights reserved.\nfoo bar", 5, "k"), (2, "all rights reserved.\r\n\tfoo bar\n\u2003", 6, "k"), (None, "foo bar", 7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone long, text_key string")
+    cleaned = duplicate_lines.drop_repeated_lines(docs)
+    assert cleaned.columns == [*docs.columns, "dropped_lines"]
+    got = {r.doc_id: (r.text, r.gone, r.dropped_lines) for r in cleaned.collect()}
+    assert got == {1: (rows[0][1], 5, 0), 2: ("\u2003", 6, 2), None: ("", 7, 1)}
+    assert duplicate_lines.drop_repeated_lines(docs.limit(0)).collect() == []
+
+
 def test_licences_are_found_by_line(spark):
     docs = _docs(spark, [f"{_prose(8)}\nReleased under the MIT license", _prose(9), None, "Licensed under CC BY-NC 4.0."])
     got = {(r.doc_id, r.licence) for r in licence_scan.find_licences(docs).collect()}
