@@ -77,10 +77,12 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select("doc", "at", F.unhex(F.md5("line")).alias("node"), "line")
 
 
-def _line_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rows ``(node, line)`` of the lines in some pairs, looked up once."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return cut_lineage(lines.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")))
+def _line_texts(pairs: DataFrame, nodes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rows ``(node, line)`` of the lines in some pairs, looked up once by their digests."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
+    wanted = nodes.select("node", "number").join(wanted, "number")
+    texts = lines.join(wanted, "node").groupBy("number").agg(F.first("line").alias("line"))
+    return cut_lineage(texts.withColumnRenamed("number", "node"))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def _sharp_buckets(texts: DataFrame) -> DataFrame:
     sampled = texts.select("node", F.explode(F.array(_smallest(_shingles(F.col("line")), SAMPLE_HASHES))).alias("sample"))
     orders = F.sequence(F.lit(1), F.lit(SHARP_BANDS))
     keys = F.transform(orders, lambda order: band(F.col("sample"), order))
-    return sampled.select(F.explode(F.array_distinct(keys)).alias("key"), "node", F.lit(0).alias("weight"))
+    return sampled.select(F.explode(F.array_distinct(keys)).alias("key"), "node")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,7 +123,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.when(spaces < ALL_SHINGLES_BELOW, _smallest(_shingles(F.col("line")))).alias("all_hashes"),
         F.when(spaces >= WORD_STARTS_FROM, _smallest(_word_starts(F.col("line")))).alias("start_hashes"),
     )
-    nodes = cut_lineage(
+    distinct = (
         signed.groupBy("node").agg(
             F.min(F.struct("doc", "at")).alias("first"),
             F.count("*").alias("copies"),
@@ -129,14 +131,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.first("start_hashes").alias("start_hashes"),
         )
     )
+    # Buckets hold a line once a band, so they name it by a number, half as long as its digest.  The number's
+    # first bits are the magnitude of its copies, so that the greatest number in a bucket is a frequent line.
+    magnitude = F.shiftleft(F.length(F.bin("copies")).cast("bigint"), 57)
+    nodes = cut_lineage(distinct.withColumn("number", magnitude + F.monotonically_increasing_id()))
     bands = F.concat(_bands("all_hashes"), _bands("start_hashes"))
-    buckets = nodes.select(F.explode(F.array_distinct(bands)).alias("key"), "node", F.col("copies").alias("weight"))
+    buckets = nodes.select(F.explode(F.array_distinct(bands)).alias("key"), F.col("number").alias("node"))
     texts: list[DataFrame] = []
 
     def verify(pairs: DataFrame) -> DataFrame:
         # The first pairs hold every line that shares a bucket.
         if not texts:
-            texts.append(_line_texts(pairs, lines.select("node", "line")))
+            texts.append(_line_texts(pairs, nodes, lines.select("node", "line")))
         return _alike(pairs, texts[0])
 
     def sharper(nodes: DataFrame) -> DataFrame:
@@ -144,8 +150,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     linked = link(buckets, verify, sharper)
 
-    placed = nodes.select("node", "first", "copies").join(linked, "node", "left")
-    groups = placed.where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
+    placed = nodes.select("node", "number", "first", "copies").join(linked.withColumnRenamed("node", "number"), "number", "left")
+    groups = placed.where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "number"))
     kept = groups.groupBy("component").agg(F.min("first").alias("kept"))
     repeated = groups.join(kept, "component").select("node", "kept")
     every = lines.select("doc", "at", "node").join(repeated, "node")

@@ -30,11 +30,11 @@ Verify = Callable[[DataFrame], DataFrame]
 
 
 def _members(buckets: DataFrame) -> DataFrame:
-    """``(key, node, leader)`` of all buckets with several members; the heaviest member leads."""
+    """``(key, node, leader)`` of all buckets with several members; the greatest node leads."""
     # Dealt by key once, for both the leaders and the join with them.
     buckets = buckets.repartition("key")
-    leaders = buckets.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("first"), F.count("*").alias("n"))
-    shared = leaders.where("n > 1").select("key", F.col("first.node").alias("leader"))
+    leaders = buckets.groupBy("key").agg(F.max("node").alias("leader"), F.count("*").alias("n"))
+    shared = leaders.where("n > 1").select("key", "leader")
     return cut_lineage(buckets.join(shared, "key").select("key", "node", "leader"))
 
 
@@ -55,7 +55,7 @@ def _open(members: DataFrame, classes: DataFrame) -> DataFrame:
 def link(buckets: DataFrame, verify: Verify, sharper: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(node, component)`` of every item with at least one verified link.
 
-    ``buckets`` has distinct rows ``(key, node, weight)``.  ``verify`` takes
+    ``buckets`` has distinct rows ``(key, node)``.  ``verify`` takes
     distinct pairs ``(a, b)`` and returns those that hold; the pairs of its first
     call name every item that shares a bucket.  ``sharper`` takes items (``node``)
     and returns their buckets by the more selective signature.
