@@ -106,14 +106,13 @@ def trips_dedupe(trips: DataFrame) -> DataFrame:
 def latest_per_trip(trips: DataFrame, key: str = "trip_id", version: str = "landed_at") -> DataFrame:
     """One row per non-null ``key``: a row with the greatest ``version``.
 
-    When different rows share the greatest ``version`` any one of them wins.
+    When different rows share the greatest ``version``, their contents decide,
+    so the same rows always give the same result.
     """
     cols = trips.columns
-    latest = (
-        trips.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("_row"))
-    )
+    # Structs are ordered by their first field, then by the next.
+    newest = F.max(F.struct(F.col(version).alias("_version"), *cols)).alias("_row")
+    latest = trips.where(F.col(key).isNotNull()).groupBy(key).agg(newest)
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 

@@ -219,11 +219,6 @@ def mart_day_slice(totals: DataFrame, day: dt.date | str) -> DataFrame:
     )
 
 
-def mart_day_slice_many(totals: DataFrame, days: DataFrame) -> DataFrame:
-    """The mart's rows for every day listed in ``days`` (a one-column ``trip_date`` frame)."""
-    return totals.join(days, "trip_date", "left_semi").select("trip_date", "number_of_trips_daily")
-
-
 def _region_match(stations: DataFrame, regions: DataFrame):
     # Text match: the station's region key must equal the decimal text of the
     # region id character for character ('03', ' 3' and 'n/a' match nothing).

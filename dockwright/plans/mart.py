@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwright import schemas
 from dockwright.operators import facts
 from dockwright.plans.warehouse import PUBLISHED_DAYS, Warehouse, read_fact
-from dockwright.sources.writes import read_partitioned, replace_days, table_exists
+from dockwright.sources.writes import on_days_of, read_partitioned, replace_days, table_exists
 
 
 # SQL (DuckDB) for the mart after the days 2018-01-01 to 2018-01-03 were published.
@@ -44,12 +44,10 @@ def _refresh_days(wh: Warehouse):
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         days = batch.select("trip_date").distinct()
-        fact = read_fact(spark, wh).join(days, "trip_date", "left_semi")
-        totals = facts.totals_from_fact(fact)
+        totals = facts.totals_from_fact(on_days_of(read_fact(spark, wh), days, "trip_date"))
         replace_days(totals, wh.daily_totals, "trip_date")
-        mart = facts.mart_day_slice_many(read_partitioned(
-            spark, wh.daily_totals, schemas.DAILY_TOTALS, "trip_date"
-        ), days)
+        stored = read_partitioned(spark, wh.daily_totals, schemas.DAILY_TOTALS, "trip_date")
+        mart = on_days_of(stored, days, "trip_date").select("trip_date", "number_of_trips_daily")
         replace_days(mart, wh.mart, "trip_date")
 
     return refresh

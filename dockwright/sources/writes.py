@@ -192,6 +192,16 @@ def read_partitioned(
     return spark.read.schema(full).parquet(target)
 
 
+def on_days_of(table: DataFrame, rows: DataFrame, date_col: str) -> DataFrame:
+    """``table``'s rows on the days that ``rows`` have, read from the partitions of those days alone.
+
+    The days are few (one value each), so they are named in the filter.
+    """
+    days = [r[0] for r in rows.select(date_col).distinct().collect()]
+    named = F.col(date_col).isin([d for d in days if d is not None])
+    return table.where(named | F.col(date_col).isNull() if None in days else named)
+
+
 def dated_snapshot(df: DataFrame, root: str, day: dt.date | str, date_col: str = "snapshot_date") -> None:
     """Store ``df`` as the copy of run day ``day``; retaking a day replaces its copy."""
     day_partition_write(df, root, date_col, day)

@@ -10,8 +10,11 @@ from collections import Counter, defaultdict
 from dockwright import jobs
 from dockwright.functions.text import case_folded
 from dockwright.operators import changes, release, reloads, repairs
+from dockwright.operators.cleaning import latest_per_trip
 from dockwright.schemas import MEMBERSHIPS, STATIONS, TRIPS
-from dockwright.sources import tables
+from dockwright.sources import files, tables, writes
+from dockwright.streaming import trips as streams
+from tests.test_plans import plan_of
 
 UTC = dt.timezone.utc
 
@@ -139,3 +142,40 @@ def test_merging_members_again_changes_nothing(spark):
     assert [r.dw_member_id for r in moved.orderBy("dw_membership_id").collect()] == [2, 2, 2, 3, None, 77, 2]
     for again in (repairs.merge_members(members)[1], repairs.merge_members(merged)[1]):
         assert sorted(map(str, repairs.follow_merged_keys(moved, again).collect())) == sorted(map(str, moved.collect()))
+
+
+def test_texts_with_backslashes_survive_landing_files(spark, scratch_dir):
+    texts = ["\\N", "\\\\N", "\\", "\\n", 'a\\"', "", None, " x ", "a\\N", '"', "line\nline"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    files.write_csv(frame, f"{scratch_dir}/texts")
+    assert [r.text for r in files.read_csv(spark, f"{scratch_dir}/texts", frame.schema).orderBy("id").collect()] == texts
+
+
+def test_only_partitions_of_the_given_days_are_read(spark, scratch_dir):
+    days = [(dt.date(2018, 1, d), d) for d in range(1, 9)] + [(None, 0)]
+    table = spark.createDataFrame(days, "trip_date date, n int")
+    writes.replace_days(table, f"{scratch_dir}/days", "trip_date")
+    stored = writes.read_partitioned(spark, f"{scratch_dir}/days", table.schema, "trip_date")
+    for some in ([2, 5], [0, 3], [0]):
+        read = writes.on_days_of(stored, table.where(table.n.isin(some)), "trip_date")
+        assert sorted(r.n for r in read.collect()) == some
+        assert len(read.inputFiles()) >= len(some) and "PartitionFilters: []" not in plan_of(read)
+
+
+def test_a_day_is_flagged_with_every_batch_of_late_rows(spark, scratch_dir):
+    root = scratch_dir
+    for landed in (_at(5), _at(9)):
+        late = {"trip_id": str(landed.day), "start_date": _at(1), "landed_at": landed}
+        on_time = {"trip_id": "x", "start_date": _at(2), "landed_at": _at(2, 9)}
+        _trips(spark, [late, late, on_time]).write.mode("append").parquet(f"{root}/landing")
+        stream = streams.trip_stream(spark, f"{root}/landing")
+        streams.drain(streams.route_late_rows(stream, f"{root}/raw", f"{root}/late", f"{root}/rerun", f"{root}/checkpoints"))
+    flagged = spark.read.schema(streams.RERUN_DAYS).parquet(f"{root}/rerun")
+    assert sorted(map(tuple, flagged.collect())) == [(dt.date(2018, 1, 1), 0), (dt.date(2018, 1, 1), 1)]
+    assert spark.read.parquet(f"{root}/late").count() == 4 and spark.read.parquet(f"{root}/raw").count() == 2
+
+
+def test_the_latest_version_does_not_depend_on_the_order_of_rows(spark):
+    rows = [{"trip_id": "1", "duration_sec": n, "zip_code": z, "landed_at": _at(3)} for n in (4, None, 9, 2) for z in ("b", None, "a")]
+    found = {str(latest_per_trip(_trips(spark, some).repartition(3)).collect()) for some in (rows, rows[::-1], rows[5:] + rows[:5])}
+    assert len(found) == 1
