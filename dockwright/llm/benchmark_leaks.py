@@ -28,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 ENTRY_WORDS = 48
 #: A passage is two steps long and starts at each step.
@@ -38,8 +39,8 @@ RUN_WORDS = 3
 BLOCK_ENTRIES = 8
 #: Items indexed at a time; a larger benchmark takes several passes over the documents.
 ITEMS_PER_INDEX = 1_000
-#: Texts, and steps of them, looked at together.
-TEXTS_AT_ONCE = 500
+#: Bytes of texts, and steps of them, looked at together; a longer text is looked at alone.
+BYTES_AT_ONCE = 2_000_000
 STEPS_AT_ONCE = 2_000
 K1, B = 1.2, 0.75
 
@@ -142,6 +143,18 @@ def _passages(index: ItemIndex, texts: pa.ListArray) -> Iterator[tuple[int, int,
             yield text, (at - int(base[text])) * STEP_WORDS, entries
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch whose texts have a bounded size together."""
+    start = held = 0
+    for row, size in enumerate(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()):
+        if row > start and held + size > BYTES_AT_ONCE:
+            yield batch.slice(start, row - start)
+            start, held = row, 0
+        held += size
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
 def leaks_in(index: ItemIndex, texts: pa.Array) -> list[tuple[int, object, float, float, float]]:
     """Text number, item, best score, and overlap of question and answer, for each item found in a text."""
     words = split_words(texts)
@@ -179,14 +192,14 @@ def find_leaks(
     passes = -(-tests.count() // ITEMS_PER_INDEX) or 1
     types = [frame.schema[0].dataType.simpleString() for frame in (texts, tests)]
     schema = f"id {types[0]}, item {types[1]}, score double, question_overlap double, answer_overlap double"
-    item_type = pa.int64() if types[1] == "bigint" else None
+    item_type = to_arrow_type(tests.schema["item"].dataType)
     found = None
     for number in range(passes):
         part = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).orderBy("item", "text")
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex([(r.item, r.text) for r in part.collect()]))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+            for batch in (portion for batch in batches for portion in _portions(batch)):
                 rows = leaks_in(index.value, batch.column("text"))
                 at, item, *figures = zip(*rows, strict=True) if rows else [()] * 5
                 columns = [batch.column("id").take(pa.array(at, pa.int64())), pa.array(item, item_type)]
@@ -204,6 +217,9 @@ def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     Rows are judged by their text, so of two texts with the same id the clean one
     stays.  Null texts and ids stay.
     """
-    keyed = docs.withColumn("_text_key", F.md5(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
-    found = find_leaks(keyed, items, "_text_key", text_col).select("_text_key").distinct()
-    return keyed.join(found, "_text_key", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    text = F.col(text_col).cast("string")
+    # Rows travel as one column, so that no column of theirs can clash with the names used here.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    keyed = docs.select(row, text.alias("text"), F.md5(F.coalesce(text, F.lit(""))).alias("text_key"))
+    found = find_leaks(keyed, items, "text_key", "text").select("text_key").distinct()
+    return keyed.join(found, "text_key", "left_anti").select("row.*")

@@ -31,7 +31,7 @@ from itertools import chain, groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwright.functions.sizing import broadcast_if_small
@@ -290,14 +290,13 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return sure.union(groups.mapInArrow(_link_by_text, "a string, b string")).distinct()
 
 
-def _with_text_key(docs: DataFrame, text_col: str) -> DataFrame:
-    return docs.withColumn("_text_key", F.md5(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
+def _text_key(text_col: str) -> Column:
+    return F.md5(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
 
 
 def _classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """Rows ``(id, node)``, and per node ``(node, first_id, component)``; a node is a distinct text."""
-    texts = _with_text_key(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
-    texts = texts.withColumnRenamed("_text_key", "node")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _text_key(text_col).alias("node"))
     id_type = texts.schema["id"].dataType.simpleString()
     signed = cut_lineage(
         texts.mapInArrow(_sign, f"id {id_type}, node string, keys array<bigint>, signature binary")
@@ -334,8 +333,10 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     _, placed = _classes(docs, id_col, text_col)
     first = F.struct(F.col("first_id").isNull(), "first_id", "node")
     stay = placed.groupBy("component").agg(F.min(first).alias("_stay")).select(
-        F.col("_stay.first_id").alias("_stay_id"), F.col("_stay.node").alias("_stay_key")
+        F.col("_stay.first_id").alias("stay_id"), F.col("_stay.node").alias("stay_key")
     )
-    keyed = _with_text_key(docs, text_col)
-    same = F.col(id_col).eqNullSafe(F.col("_stay_id")) & (F.col("_text_key") == F.col("_stay_key"))
-    return keyed.join(stay, same, "left_semi").dropDuplicates([id_col, "_text_key"]).drop("_text_key")
+    # Rows travel as one column, so that no column of theirs can clash with the names used here.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    keyed = docs.select(row, F.col(id_col).alias("id"), _text_key(text_col).alias("key"))
+    same = F.col("id").eqNullSafe(F.col("stay_id")) & (F.col("key") == F.col("stay_key"))
+    return keyed.join(stay, same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")

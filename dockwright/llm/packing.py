@@ -14,6 +14,7 @@ thousands.
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,18 +32,33 @@ PIECES_PER_TASK = 50_000
 #: How the byte-level vocabulary splits a text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXT_END = "<|endoftext|>"
+#: White space of this length is encoded by itself: the word pattern would run out of memory for it.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}+")
 
 
-@lru_cache(maxsize=1)
-def load_encoding(vocabulary: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def load_encoding(vocabulary: str, word_pattern: str = WORD_PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a byte-level vocabulary, from a file with base64 bytes and a rank on each line."""
     with open(vocabulary, encoding="ascii") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
     return tiktoken.Encoding(
-        "byte_level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)}
+        "byte_level", pat_str=word_pattern, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)}
     )
 
 
+def encode(text: str, vocabulary: str) -> np.ndarray:
+    """Token ids of a text of any length, without an end token."""
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+        # The last character of a run belongs to the word after it.
+        end = run.end() - (run.end() < len(text))
+        parts.append(load_encoding(vocabulary).encode_to_numpy(text[at : run.start()], allowed_special="all"))
+        parts.append(load_encoding(vocabulary, r"\s+").encode_to_numpy(text[run.start() : end]))
+        at = end
+    parts.append(load_encoding(vocabulary).encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts)
+
+
 def tokenized_pieces(
     docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -53,11 +69,10 @@ def tokenized_pieces(
     rows are cut like others; further columns are ignored.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary)
         for batch in batches:
             owner, piece, start, length, ids = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                tokens = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                tokens = encode(text.as_py() or "", vocabulary)
                 tokens = np.append(tokens, END_TOKEN).astype("<u4")
                 edges = [0, *range(len(tokens) % size or size, len(tokens) + 1, size)] if len(tokens) > size else [0, len(tokens)]
                 for number, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):

@@ -73,7 +73,7 @@ def pattern_spans(text: str) -> list[Span]:
     """Spans ``(start, end, kind)`` of data in a fixed form, by start and kind; matches of one kind are apart."""
     spans = [(a, b, "email") for a, b in _emails(text)]
     if _DIGIT.search(text):
-        spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
         for kind, pattern, low, high in (("card", _CARD, 14, 19), ("phone", _PHONE, 10, 15)):
             for m in pattern.finditer(text):
                 # A long card match has too many digits; a phone number may be padded to any length.

@@ -183,6 +183,8 @@ def _split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             data = b"".join(parts)
             yield fields | {"block": data[:length]}
             fields, parts, held = None, [data[length + len(end) :]], held - length - len(end)
+    if fields:
+        raise ValueError("an archive ends inside a record")
 
 
 _SEGMENT = pa.schema([
@@ -205,7 +207,7 @@ def _as_segments(batches: Iterator[pa.RecordBatch], split: bool) -> Iterator[pa.
             if wanted and record["warc-type"] in ("response", "revisit", "continuation"):
                 yield {
                     "origin": record.get("warc-segment-origin-id", record["warc-record-id"]),
-                    "segment": int(record.get("warc-segment-number", 1)),
+                    "segment": int(record.get("warc-segment-number", 0)),
                     "total": int(record["warc-segment-total-length"]) if "warc-segment-total-length" in record else None,
                     "record_type": record["warc-type"],
                     "page_id": record.get(_PAGE_ID.lower()),
@@ -223,13 +225,14 @@ def _page(segments: list[dict]) -> dict:
     first, block = segments[0], b"".join(s["block"] for s in segments)
     total = segments[-1]["total"]
     numbers = [s["segment"] for s in segments]
-    # The last of several segments states the length of all; a first segment of a longer record states none.
-    complete = numbers == list(range(1, len(segments) + 1)) and (total == len(block) if len(segments) > 1 else True)
+    # A record in one piece has no segment number; the last of several segments states the length of all.
+    complete = numbers == [0] or (numbers == list(range(1, len(segments) + 1)) and total == len(block))
     page = {name: first[name] for name in ("page_id", "url", "record_type", "refers_to", "payload_digest")}
     head, found, body = block.partition(b"\r\n\r\n")
     http = dict(re.findall(r"(?m)^([\w-]+):[ \t]*(.*?)\r?$", head.decode("latin-1").lower()))
     if first["record_type"] == "revisit":
-        return page | {"payload_bytes": int(http["content-length"]), "payload": None, "complete": complete}
+        stated = http.get("content-length", "")
+        return page | {"payload_bytes": int(stated) if stated.isdecimal() else None, "payload": None, "complete": complete}
     try:
         payload = _unframed(body) if http.get("transfer-encoding") == "chunked" else body
     except ValueError:
@@ -249,8 +252,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     ``payload`` is free of transfer framing; revisits have its length and digest
     only.  A record with a missing segment, a wrong total length or broken
-    framing has ``complete`` false and no payload.  Other record types are
-    skipped.  The archives are read twice, so that only the segments of long
+    framing has ``complete`` false and no payload; a revisit that does not state
+    its length has null ``payload_bytes``.  An archive that ends inside a record
+    is an error.  Other record types are skipped.  The archives are read twice, so that only the segments of long
     records are shuffled.
     """
     pieces = spark.read.option("lineSep", RECORD_END).text(path)

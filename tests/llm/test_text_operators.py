@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dockwright.llm import (
@@ -69,6 +72,32 @@ def test_archives_give_back_every_payload(spark, scratch_dir):
     assert all(r.payload_bytes == len(html[r.page_id]) for r in rows)
 
 
+def _records(*records: tuple[str, bytes]) -> bytes:
+    """A made-up archive of ``(header lines, block)`` records."""
+    parts = [f"WARC/1.1\r\n{head}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block for head, block in records]
+    return b"".join(part + b"\r\n\r\n" for part in parts)
+
+
+def _read(spark, folder, data: bytes):
+    Path(folder).mkdir(exist_ok=True)
+    Path(folder, "made-up.warc.gz").write_bytes(gzip.compress(data))
+    return web_archives.read_archives(spark, str(folder)).collect()
+
+
+def test_damaged_and_foreign_archives(spark, scratch_dir):
+    http = b"HTTP/1.1 200 OK\r\n\r\nhello"
+    whole = "WARC-Type: response\r\nWARC-Record-ID: <a>"
+    first = "WARC-Type: response\r\nWARC-Record-ID: <b>\r\nWARC-Segment-Number: 1"
+    revisit = "WARC-Type: revisit\r\nWARC-Record-ID: <c>"
+    rows = _read(spark, f"{scratch_dir}/1", _records((whole, http), (first, http), (revisit, b"HTTP/1.1 200 OK\r\n\r\n")))
+    assert sorted((r.record_type, r.complete, r.payload and bytes(r.payload), r.payload_bytes) for r in rows if r.complete) == [
+        ("response", True, b"hello", 5), ("revisit", True, None, None),
+    ]
+    assert [(r.record_type, r.payload) for r in rows if not r.complete] == [("response", None)]
+    with pytest.raises(Exception, match="ends inside a record"):
+        _read(spark, f"{scratch_dir}/2", _records((whole, http), (whole, http * 9))[:-20])
+
+
 def test_near_duplicates_form_classes(spark):
     base = _prose(1, 300)
     near = base.replace(" ", " zz ", 2)
@@ -80,6 +109,16 @@ def test_near_duplicates_form_classes(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["_text_key", "text_key", "row", "id", "key", "stay_id", "_stay_key"]
+    docs = _docs(spark, [_prose(1), _prose(1), _prose(2), None]).drop("key")
+    docs = docs.select("*", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    items = spark.createDataFrame([(1, _prose(9, 30) + ". " + _prose(8, 9))], "item_id long, text string")
+    for kept, ids in ((near_duplicates.keep_one_of_each(docs), [0, 2, 3]), (benchmark_leaks.without_leaks(docs, items), [0, 1, 2, 3])):
+        assert kept.columns == docs.columns
+        assert sorted(kept.collect(), key=lambda r: r.doc_id) == [r for r in docs.collect() if r.doc_id in ids]
+
+
 def test_pairs_near_the_limit_are_judged_by_their_whole_texts(spark):
     texts, alike = [], {}
     for i in range(40):
@@ -207,6 +246,19 @@ def test_leaked_items_are_found_and_clean_texts_are_not(spark):
     docs = _docs(spark, [_prose(1), f"{_prose(2)} {items[3][1].upper()} {_prose(3)}", None, "", items[7][1]])
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, tests).collect()} == {(1, 3), (4, 7)}
     assert {r.doc_id for r in benchmark_leaks.without_leaks(docs, tests).collect()} == {0, 2, 3}
+    for kind in ("int", "string"):
+        found = benchmark_leaks.find_leaks(docs, tests.select(F.col("item_id").cast(kind), "text"))
+        assert {(r.doc_id, int(r.item_id)) for r in found.collect()} == {(1, 3), (4, 7)}
+
+
+def test_long_texts_are_searched_alone_and_whole(spark, monkeypatch):
+    item = f"{_prose(7, 20)}. {_prose(8, 8)}."
+    tests = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = _docs(spark, [_prose(1, 9_000) + " " + item, _prose(2), item, None, _prose(3, 9_000), item]).coalesce(1)
+    monkeypatch.setattr(benchmark_leaks, "BYTES_AT_ONCE", 2_000)
+    sizes = [b.num_rows for b in benchmark_leaks._portions(docs.toArrow().combine_chunks().to_batches()[0])]
+    assert sizes == [1, 3, 1, 1]
+    assert sorted(r.doc_id for r in benchmark_leaks.find_leaks(docs, tests).collect()) == [0, 2, 5]
 
 
 def test_quality_model_tells_unseen_texts_apart(spark):
@@ -229,6 +281,9 @@ def test_private_data_patterns_and_repeats():
     ]
     padded = "+1 555" + "." * 2000 + "0102030"
     assert private_data.pattern_spans(padded) == [(0, len(padded), "phone")]
+    zeros = "0" * 5_000
+    assert private_data.pattern_spans(f"{zeros}1.2.3.{zeros}") == [(0, 10_006, "ip")]
+    assert private_data.pattern_spans(f"{zeros}1.2.3.{zeros}256") == []
     secret = "token = 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b and in 2021 we sold 12 of them"
     found = private_data.model_spans(secret, [], private_data.train_entity_model())
     assert [(k, secret[a:b]) for a, b, k in found] == [("secret", "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b")]
@@ -239,6 +294,14 @@ def vocabulary():
     return os.environ["TOKENIZER_DIR"]
 
 
+def test_white_space_of_any_length_is_encoded(vocabulary):
+    reference = Tokenizer.from_file(f"{vocabulary}/byte_bpe_50k.json")
+    for space in (" " * 1_500_000, "\n " * 60_000, " \n" * 60_000, "\t" * 100_000, " " * 99_999):
+        for text in (space, f"a b{space}c", f"{space}<|endoftext|>{space}", f"{space}\x1c{space}1"):
+            ids = packing.encode(text, f"{vocabulary}/byte_bpe_50k.tiktoken").tolist()
+            assert ids == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_cover_every_token(spark, vocabulary):
     texts = [_prose(i, 30 * i) for i in range(25)] + [None, "", "a <|endoftext|> b"]
     pieces = packing.tokenized_pieces(_docs(spark, texts), f"{vocabulary}/byte_bpe_50k.tiktoken").cache()
