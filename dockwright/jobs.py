@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockwright import schemas
 from dockwright.operators import (
     approx,
     asof,
@@ -22,6 +23,7 @@ from dockwright.operators import (
     changes,
     cleaning,
     facts,
+    fleet,
     gates,
     graph,
     learn,
@@ -340,7 +342,6 @@ def trip_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trips_station_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """All trips in a new table, with missing station ids filled in from the station names."""
-    from dockwright import schemas
     from dockwright.session import work_dir
     from dockwright.sources import writes
 
@@ -378,6 +379,40 @@ def nightly_reload_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return reloads.publish_reloads(tables.trips(spark, source_dir), work_dir(spark, "day_versions"))
 
 
+def bike_relocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes that were moved between two trips: the next one starts elsewhere than the last one ended."""
+    return fleet.bike_relocations(tables.trips(spark, source_dir))
+
+
+def station_opening_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes and free docks that each station needs when a day opens."""
+    return fleet.station_opening_stock(tables.trips(spark, source_dir))
+
+
+def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every audit of the member and station tables in one run, with its number of findings.
+
+    The findings go to a table of their own.
+    """
+    from dockwright.plans.audit import audit_warehouse
+    from dockwright.session import work_dir
+
+    sources = (table(spark, source_dir) for table in (tables.members, tables.memberships, tables.station_versions))
+    return audit_warehouse(*sources, f"{work_dir(spark, 'audit')}/findings")
+
+
+def trip_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trip fact of the star schema, loaded with its station and member dimensions."""
+    from dockwright.plans.star import load_trip_star
+    from dockwright.session import work_dir
+    from dockwright.sources import writes
+
+    root = work_dir(spark, "trip_star")
+    sources = (table(spark, source_dir) for table in (tables.trips, tables.station_versions, tables.members))
+    load_trip_star(*sources, root)
+    return writes.read_partitioned(spark, f"{root}/trip_fact", schemas.TRIP_FACT, "trip_date").select(*schemas.TRIP_FACT.fieldNames())
+
+
 # --- approximate statistics ----------------------------------------------------
 
 

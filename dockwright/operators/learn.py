@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from dockwright.functions.dates import utc_day, utc_wall_clock
 from dockwright.functions.text import normalised_label
+from dockwright.operators.cleaning import latest_per_trip
 from dockwright.operators.facts import daily_fact
 
-# Trips kept for learning durations: positive and under one day.
+# Longer trips are bikes not returned properly: the model does not learn from them, but is scored on them too.
 MAX_DURATION_SEC = 86_400
 
 
@@ -40,7 +41,6 @@ def duration_examples(trips: DataFrame) -> DataFrame:
         & F.col("start_date").isNotNull()
         & F.col("start_station_id").isNotNull()
         & (F.col("duration_sec") > 0)
-        & (F.col("duration_sec") <= MAX_DURATION_SEC)
     )
     wall = utc_wall_clock("start_date")
     age = F.when(
@@ -114,13 +114,18 @@ def _metrics(pred: DataFrame, split: str, baseline: float) -> DataFrame:
 
 
 def trip_duration_model(trips: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Train on a random split of the usable trips and report accuracy on both splits.
+    """Train on one part of the trips, report accuracy on it and on the held-out rest.
+
+    A trip counts once, by its latest delivery, and its id decides on which side
+    it is, so that no trip is on both.  Training leaves out trips of over a day.
 
     Columns: split ('train' or 'test'), rows, rmse and baseline_rmse (on
     log(1 + seconds); the baseline predicts the training mean) and mae_sec.
     """
-    examples = duration_examples(trips).persist()
-    train, test = examples.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    examples = duration_examples(latest_per_trip(trips)).persist()
+    held_out = F.pmod(F.xxhash64("trip_id", F.lit(seed)), F.lit(1_000_000)) < int(test_fraction * 1_000_000)
+    train = examples.where(~held_out & (F.col("label") <= F.log1p(F.lit(float(MAX_DURATION_SEC)))))
+    test = examples.where(held_out)
     model, encoding, mean = fit_duration_model(train)
     scored_train = model.transform(_encode(train, encoding, mean))
     scored_test = model.transform(_encode(test, encoding, mean))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwright.functions.dates import as_date
+from dockwright.session import cut_lineage
 
 
 def scd2_merge(
@@ -80,16 +81,17 @@ def scd2_merge(
     ).where(F.col(surrogate) != F.col("_latest")).drop("_latest")
     extra_open = extra_open.withColumn(end, closed_end)
 
-    # New versions for new or changed stations, with fresh surrogate keys.
+    # New versions for new or changed stations, with fresh surrogate keys in key order.  They are stored at once,
+    # as keys given anew at each reading could differ.
     max_id = history.agg(F.max(surrogate)).first()[0] or 0
-    new_rows = both.where(has_current & ~F.coalesce(keep_open, F.lit(False))).select(
+    new_rows = both.where(has_current & ~F.coalesce(keep_open, F.lit(False))).orderBy("_ck").select(
         (F.lit(max_id + 1) + F.monotonically_increasing_id()).alias(surrogate),
         F.col("_ck").alias(key),
         *[F.col(f"_c_{a}").alias(a) for a in attributes],
         eff.alias(start),
         F.lit(None).cast(history.schema[end].dataType).alias(end),
     )
-    new_rows = new_rows.select(*[F.col(c).cast(history.schema[c].dataType) for c in cols])
+    new_rows = cut_lineage(new_rows.select(*[F.col(c).cast(history.schema[c].dataType) for c in cols]))
     return (
         closed.select(*cols)
         .unionByName(kept_or_closed.select(*cols))

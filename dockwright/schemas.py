@@ -118,3 +118,14 @@ BY_NAME = {
     "members": MEMBERS,
     "memberships": MEMBERSHIPS,
 }
+
+TRIP_FACT = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("trip_date", T.DateType()),
+        T.StructField("start_station_key", T.LongType()),
+        T.StructField("end_station_key", T.LongType()),
+        T.StructField("member_key", T.LongType()),
+        T.StructField("duration_sec", T.LongType()),
+    ]
+)

@@ -6,6 +6,13 @@ rewrites the partitions holding its own rows or the stored rows they
 replace.  Within those partitions every id keeps the row with the greatest
 version (``landed_at``); all other partitions are not read or written.
 
+Where an id's rows may lie is looked up in an index beside the table, named
+like it with ``_key_days`` added: a hash of each id with its days.  Days that an
+id has left stay in it, which costs a needless look but loses nothing, and a
+batch's days are added before the table changes, so a job that stops midway can
+be run again.  The table must only be written by upserts, or the index be removed
+so that the next upsert builds it anew.
+
 Applying a batch again changes nothing, and applying batches in version
 order gives the same table as applying them all at once.
 """
@@ -20,7 +27,15 @@ from pyspark.sql import types as T
 
 from dockwright.operators.cleaning import latest_per_trip
 from dockwright.session import cut_lineage
-from dockwright.sources.writes import day_partition_write, read_partitioned, replace_days, table_exists, utc_day
+from dockwright.sources.writes import (
+    day_partition_write,
+    read_partitioned,
+    read_table,
+    replace_days,
+    table_append,
+    table_exists,
+    utc_day,
+)
 
 
 @dataclass
@@ -31,6 +46,25 @@ class MergeCounts:
     skipped_without_key: int
 
 
+def _key_days(rows: DataFrame, key: str, day_col: str) -> DataFrame:
+    return rows.select(F.xxhash64(key).alias("key_hash"), F.col(day_col).alias("day")).distinct()
+
+
+def _days_to_merge(incoming: DataFrame, stored: DataFrame | None, index: str, key: str, day_col: str) -> set:
+    """The days of the incoming rows and of stored rows with their ids; the index learns the former."""
+    spark, own = incoming.sparkSession, _key_days(incoming, key, day_col)
+    if stored is not None and not table_exists(spark, index):
+        table_append(_key_days(stored, key, day_col), index)
+    if table_exists(spark, index):
+        known = read_table(spark, index, own.schema).join(own.select("key_hash"), "key_hash", "left_semi")
+        known = cut_lineage(known)
+        new = own.subtract(known)
+    else:
+        known, new = own.limit(0), own
+    table_append(new, index)
+    return {r.day for r in known.select("day").union(own.select("day")).distinct().collect()}
+
+
 def upsert_latest(
     batch: DataFrame,
     target: str,
@@ -42,9 +76,8 @@ def upsert_latest(
 ) -> MergeCounts:
     """Merge ``batch`` into the day-partitioned table at ``target``: update matched ids, insert new ones.
 
-    The stored table is scanned only for its key column (to find where the
-    batch's ids live now); the partitions to rewrite are then read by a
-    static partition filter.
+    The index tells on which days the batch's ids may lie; only the partitions
+    of these days are read and rewritten.
     """
     spark = batch.sparkSession
     cols = [f.name for f in schema.fields]
@@ -56,13 +89,14 @@ def upsert_latest(
     incoming = latest_per_trip(batch.select(*cols).where(F.col(key).isNotNull()), key, version)
     incoming = cut_lineage(incoming.withColumn(day_col, utc_day(ts_col)))
 
+    index = f"{target.rstrip('/')}_key_days"
     if not table_exists(spark, target):
+        _days_to_merge(incoming, None, index, key, day_col)
         replace_days(incoming, target, day_col)
         return result
 
     stored = read_partitioned(spark, target, full, day_col).select(*cols, day_col)
-    hits = stored.select(key, day_col).join(incoming.select(key), key, "left_semi")
-    touched = {r[0] for r in hits.select(day_col).union(incoming.select(day_col)).distinct().collect()}
+    touched = _days_to_merge(incoming, stored, index, key, day_col)
     days = sorted(d for d in touched if d is not None)
     in_touched = F.col(day_col).isin(days) if days else F.lit(False)
     if None in touched:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from dockwright import jobs
-from dockwright.operators import asof, audits, changes, cleaning, facts, gates, periods, release, reloads, repairs
+from dockwright.operators import asof, audits, changes, cleaning, facts, fleet, gates, periods, release, reloads, repairs
+from dockwright.plans import audit, star
 from tests.compare import assert_same
 
 CASES = {
@@ -53,6 +54,10 @@ CASES = {
     "trips_public_release": (jobs.trips_public_release, release.TRIPS_PUBLIC_RELEASE_SQL),
     "member_key_merge": (jobs.member_key_merge, repairs.MEMBER_KEY_MERGE_SQL),
     "member_churn_monthly": (jobs.member_churn_monthly, periods.MEMBER_CHURN_MONTHLY_SQL),
+    "bike_relocations": (jobs.bike_relocations, fleet.BIKE_RELOCATIONS_SQL),
+    "station_opening_stock": (jobs.station_opening_stock, fleet.STATION_OPENING_STOCK_SQL),
+    "warehouse_audit": (jobs.warehouse_audit, audit.WAREHOUSE_AUDIT_SQL),
+    "trip_star_load": (jobs.trip_star_load, star.TRIP_STAR_SQL),
     "quarantine_reason_counts": (jobs.quarantine_reason_counts, cleaning.QUARANTINE_REASON_COUNTS_SQL),
 }
 
@@ -79,6 +84,7 @@ def test_job_matches_sql_on_odd_rows(spark, name):
 ZONE_SENSITIVE = [
     "daily_fact", "daily_totals", "station_day_flow", "missed_by_daily_extract", "station_version_asof",
     "member_plan_at_trip", "membership_report", "trip_change_log", "nightly_reload_history", "daily_trips_by_rider_type", "empty_days",
+    "station_opening_stock", "trip_star_load",
 ]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockwright import schemas
 from dockwright.operators import facts
+from dockwright.operators.cleaning import latest_per_trip
 from dockwright.operators.gates import GateFailed
 from dockwright.plans import mart, warehouse
 from dockwright.sources import files, merge, tables, writes
@@ -137,6 +138,18 @@ def test_upsert_latest_wins_and_reapplying_changes_nothing(spark, scratch_dir):
     assert first == again == Counter({("a", 11): 1, ("b", 21): 1, ("c", 30): 1})
 
 
+def test_upsert_finds_ids_of_a_table_without_an_index(spark, small_dir, scratch_dir):
+    trips = latest_per_trip(tables.trips(spark, small_dir)).where("start_date is not null")
+    target = f"{scratch_dir}/plain"
+    writes.replace_days(writes.with_start_day(trips), target, "start_day")
+    later = trips.limit(20).withColumn("start_date", F.expr("start_date + interval 40 days"))
+    later = later.withColumn("landed_at", F.expr("landed_at + interval 1 year")).cache()
+    for _ in range(2):
+        merge.upsert_latest(later, target, schemas.TRIPS)
+        stored = writes.read_partitioned(spark, target, schemas.TRIPS, "start_day").select(*schemas.TRIPS.fieldNames())
+        assert stored.count() == trips.count() and stored.intersect(later).count() == 20
+
+
 def test_upsert_moves_a_trip_whose_missing_start_is_corrected(spark, scratch_dir):
     first = spark.createDataFrame([_delivery("a", dt.datetime(2018, 1, 3, tzinfo=UTC), 10, start=None)], schemas.TRIPS)
     later = spark.createDataFrame([_delivery("a", dt.datetime(2018, 1, 5, tzinfo=UTC), 11)], schemas.TRIPS)
