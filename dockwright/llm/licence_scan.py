@@ -1,6 +1,6 @@
 """Licence notices in documents, by word-bigram overlap with known templates.
 
-Each line, and each paragraph of several lines, is compared with the templates
+Each line, each paragraph of several lines, and each sentence in them is compared with the templates
 of about its size by the Dice coefficient of their sets of word pairs: twice the
 common pairs over the sum of both counts.  A coefficient of ``t`` is out of reach
 when one set is more than ``(2 - t) / t`` times the other, so a template is only
@@ -24,6 +24,12 @@ TEMPLATES = [
         " compliance with the License. You may obtain a copy of the License at"
         " http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
+        " General Public License as published by the Free Software Foundation, either version 3 of the License, or"
+        " (at your option) any later version.",
+    ),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -39,6 +45,12 @@ TEMPLATES = [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
+        " option) any later version.",
+    ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     (
         "GPL-3.0",
@@ -46,6 +58,17 @@ TEMPLATES = [
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
         " option) any later version.",
     ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
+        " General Public License as published by the Free Software Foundation; either version 2.1 of the License, or"
+        " (at your option) any later version.",
+    ),
     ("MIT", "Released under the MIT License."),
     (
         "MIT",
@@ -66,6 +89,12 @@ def _pairs(text: Column) -> Column:
     return F.array_distinct(F.array_compact(pairs))
 
 
+def _sentences(unit: Column) -> Column:
+    """The sentences of a unit that has several."""
+    parts = F.split(unit, r"(?<=[.!?])\s+")
+    return F.when(F.size(parts) > 1, parts).otherwise(F.array().cast("array<string>"))
+
+
 def find_licences(
     docs: DataFrame,
     templates: list[tuple[str, str]] | None = None,
@@ -75,8 +104,8 @@ def find_licences(
 ) -> DataFrame:
     """Rows ``(id, licence, score, places)``: the licences that a document states.
 
-    ``score`` is the best coefficient and ``places`` the number of lines or
-    paragraphs for which the licence is the best match (of equal scores the
+    ``score`` is the best coefficient and ``places`` the number of lines,
+    paragraphs or sentences for which the licence is the best match (of equal scores the
     first name).  Null and empty texts state none.  Rows with the same id are
     one document, as are all rows without an id.  Further columns are ignored.
     ``templates`` is a list of ``(licence, notice)``; notices of one word match
@@ -95,7 +124,12 @@ def find_licences(
 
     text = F.col(text_col).cast("string")
     paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
-    units = docs.select(F.col(id_col).alias("id"), F.posexplode(F.concat(F.split(text, "\n"), paragraphs)).alias("at", "unit"))
+    lines = F.split(text, "\n")
+    # Sentences inside a line come from the lines, those that run over several from the paragraphs.
+    inside = F.flatten(F.transform(lines, _sentences))
+    across = F.filter(F.flatten(F.transform(paragraphs, _sentences)), lambda s: s.contains("\n"))
+    every = F.concat(lines, paragraphs, inside, across)
+    units = docs.select(F.col(id_col).alias("id"), F.posexplode(every).alias("at", "unit"))
     units = units.select("id", "at", _pairs(F.col("unit")).alias("pairs")).withColumn("size", F.size("pairs"))
     # The templates are a list of the caller's, so both tables are small.
     near = units.join(F.broadcast(sizes), "size").join(F.broadcast(known), "template")
