@@ -6,8 +6,8 @@
 * ``latest_per_trip``: one row per trip id, the latest delivery winning.
 * ``daily_fact_clean``: the daily fact on the latest version of each trip.
 
-De-duplication is a hash aggregation (``distinct`` and ``max_by``), combined
-map-side, so repeated rows collapse before the shuffle and no sort is needed.
+De-duplication is an aggregation: exact repeats meet by a hash of the whole row,
+the deliveries of a trip by its id.
 """
 
 from __future__ import annotations
@@ -99,8 +99,12 @@ def quarantine_trips(
 
 
 def trips_dedupe(trips: DataFrame) -> DataFrame:
-    """Each distinct trips row once; rows equal in every column (nulls equal) are repeats."""
-    return trips.distinct()
+    """Each distinct trips row once; rows equal in every column (nulls equal) are repeats.
+
+    Few rows are repeats, so they are not looked for before the shuffle: that would
+    hold nearly all rows of an input split in memory at once.
+    """
+    return trips.repartition(*trips.columns).distinct()
 
 
 def latest_per_trip(trips: DataFrame, key: str = "trip_id", version: str = "landed_at") -> DataFrame:

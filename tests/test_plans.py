@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from dockwright import jobs, schemas
-from dockwright.operators import facts, periods
+from dockwright.operators import cleaning, facts, periods
 from dockwright.sources import tables, writes
 
 
@@ -60,3 +60,10 @@ def test_period_report_uses_one_window(spark, small_dir):
 def test_station_flow_scans_trips_once(spark, small_dir):
     plan = plan_of(jobs.station_day_flow(spark, small_dir))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_repeats_are_dropped_after_the_shuffle_only(spark, small_dir):
+    # Dropped before it as well, an input split's rows would be held in memory all at once.
+    after, before = plan_of(cleaning.trips_dedupe(tables.trips(spark, small_dir))).split("Exchange ")
+    assert "HashAggregate" in after
+    assert "Aggregate" not in before
