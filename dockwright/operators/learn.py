@@ -66,7 +66,8 @@ def _station_encoding(train: DataFrame) -> DataFrame:
 
 
 def _encode(df: DataFrame, encoding: DataFrame, global_mean: float) -> DataFrame:
-    return df.join(encoding, "start_station_id", "left").select(
+    # One row per station goes to the trips: dealt by station, the busiest station's trips would be one task.
+    return df.join(F.broadcast(encoding), "start_station_id", "left").select(
         *df.columns,
         F.coalesce(F.col("station_mean"), F.lit(global_mean)).alias("station_mean"),
         F.coalesce(F.col("station_n"), F.lit(0.0)).alias("station_n"),

@@ -147,6 +147,28 @@ def test_trip_duration_model_learns_planted_signal(spark):
     assert got["test"]["rmse"] < 0.5 * got["test"]["baseline_rmse"]
 
 
+def test_trips_of_a_busy_station_stay_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up examples: nine of ten start at one station, and joins do not turn into broadcasts by themselves.
+    examples = spark.range(0, 4000, 1, 8).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(99).cast("string").alias("start_station_id"),
+        F.col("id").cast("double").alias("label"),
+    )
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in limits:
+        spark.conf.set(name, "-1")
+    try:
+        encoded = learn._encode(examples, learn._station_encoding(examples), 0.0)
+        tasks = encoded.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n"), F.sum("station_mean"))
+        sizes = [r["n"] for r in tasks.collect()]
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    assert sum(sizes) == 4000
+    assert max(sizes) <= 1000
+
+
 def test_station_demand_forecast(spark):
     folder = _folder("sf0.01")
     trips = tables.trips(spark, folder)
