@@ -1,10 +1,14 @@
 """Upsert of delivered rows into a stored table keyed by an id, the latest delivery winning.
 
 Plain Parquet has no MERGE statement, so the merge rewrites only what it
-must: the table is partitioned by day (``start_day`` for trips) and a batch
-rewrites the partitions holding its own rows or the stored rows they
-replace.  Within those partitions every id keeps the row with the greatest
-version (``landed_at``); all other partitions are not read or written.
+must.  The table is partitioned by day (``start_day`` for trips).  Rows with a
+new id are appended to their day; only days that lose a row, as a later delivery
+replaces it, are read and written again.  Every id keeps the row with the greatest
+version (``landed_at``).
+
+Most ids of a batch are new and come once, so whole rows are not sorted by id.
+Hashes of the ids tell which ones are contested: those that the batch has more than
+once or that are stored already.  Only their rows are compared.
 
 Where an id's rows may lie is looked up in an index beside the table, named
 like it with ``_key_days`` added: a hash of each id with its days.  Days that an
@@ -19,15 +23,17 @@ order gives the same table as applying them all at once.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwright.operators.cleaning import latest_per_trip
 from dockwright.session import cut_lineage
 from dockwright.sources.writes import (
+    by_partition,
     day_partition_write,
     read_partitioned,
     read_table,
@@ -47,22 +53,26 @@ class MergeCounts:
 
 
 def _key_days(rows: DataFrame, key: str, day_col: str) -> DataFrame:
-    return rows.select(F.xxhash64(key).alias("key_hash"), F.col(day_col).alias("day")).distinct()
-
-
-def _days_to_merge(incoming: DataFrame, stored: DataFrame | None, index: str, key: str, day_col: str) -> set:
-    """The days of the incoming rows and of stored rows with their ids; the index learns the former."""
-    spark, own = incoming.sparkSession, _key_days(incoming, key, day_col)
-    if stored is not None and not table_exists(spark, index):
-        table_append(_key_days(stored, key, day_col), index)
-    if table_exists(spark, index):
-        known = read_table(spark, index, own.schema).join(own.select("key_hash"), "key_hash", "left_semi")
-        known = cut_lineage(known)
-        new = own.subtract(known)
-    else:
-        known, new = own.limit(0), own
-    table_append(new, index)
-    return {r.day for r in known.select("day").union(own.select("day")).distinct().collect()}
+    return rows.select(F.xxhash64(key).alias("key_hash"), F.col(day_col).alias("day"))
+
+
+def _known_days(ids: DataFrame, stored: DataFrame, index: str, key: str, day_col: str) -> DataFrame:
+    """Rows ``(key_hash, day)`` of the index for some ids; an index that is missing is built."""
+    spark = ids.sparkSession
+    if not table_exists(spark, index):
+        table_append(_key_days(stored, key, day_col).distinct(), index)
+    known = read_table(spark, index, _key_days(stored, key, day_col).schema)
+    return cut_lineage(known.join(ids, "key_hash", "left_semi"))
+
+
+def _days(rows: DataFrame, day_col: str) -> set:
+    return {r[0] for r in rows.select(day_col).distinct().collect()}
+
+
+def _on(days: Collection, day_col: str) -> Column:
+    """Whether a row is on one of the days, of which one may be null."""
+    named = F.col(day_col).isin([d for d in days if d is not None])
+    return F.when(F.col(day_col).isNull(), F.lit(None in days)).otherwise(named)
 
 
 def upsert_latest(
@@ -74,39 +84,56 @@ def upsert_latest(
     ts_col: str = "start_date",
     day_col: str = "start_day",
 ) -> MergeCounts:
-    """Merge ``batch`` into the day-partitioned table at ``target``: update matched ids, insert new ones.
-
-    The index tells on which days the batch's ids may lie; only the partitions
-    of these days are read and rewritten.
-    """
+    """Merge ``batch`` into the day-partitioned table at ``target``: update matched ids, insert new ones."""
     spark = batch.sparkSession
     cols = [f.name for f in schema.fields]
     full = T.StructType(list(schema.fields) + [T.StructField(day_col, T.DateType())])
-    counts = batch.agg(
+    rows = batch.select(*cols, utc_day(ts_col).alias(day_col)).persist()
+    counts = rows.agg(
         F.count(key).alias("merged"), (F.count(F.lit(1)) - F.count(key)).alias("skipped")
     ).first()
-    result = MergeCounts(counts["merged"], counts["skipped"])
-    incoming = latest_per_trip(batch.select(*cols).where(F.col(key).isNotNull()), key, version)
-    incoming = cut_lineage(incoming.withColumn(day_col, utc_day(ts_col)))
+    incoming = rows.where(F.col(key).isNotNull())
 
     index = f"{target.rstrip('/')}_key_days"
-    if not table_exists(spark, target):
-        _days_to_merge(incoming, None, index, key, day_col)
-        replace_days(incoming, target, day_col)
-        return result
-
-    stored = read_partitioned(spark, target, full, day_col).select(*cols, day_col)
-    touched = _days_to_merge(incoming, stored, index, key, day_col)
-    days = sorted(d for d in touched if d is not None)
-    in_touched = F.col(day_col).isin(days) if days else F.lit(False)
-    if None in touched:
-        in_touched = in_touched | F.col(day_col).isNull()
-    # Incoming rows come last so that, on equal versions, a re-applied batch wins over itself.
-    merged = cut_lineage(latest_per_trip(stored.where(in_touched).unionByName(incoming), key, version))
-    replace_days(merged, target, day_col)
-    # Partitions whose rows all moved to another day are cleared explicitly.
-    kept = {r[0] for r in merged.select(day_col).distinct().collect()}
-    for d in touched:
-        if d not in kept:
-            day_partition_write(merged.limit(0), target, day_col, d)
-    return result
+    ids = incoming.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.count(F.lit(1)).alias("n")).persist()
+    ids.count()
+    if table_exists(spark, target):
+        stored = read_partitioned(spark, target, full, day_col).select(*cols, day_col)
+        known = _known_days(ids.select("key_hash"), stored, index, key, day_col)
+    else:
+        stored = spark.createDataFrame([], full)
+        known = _key_days(stored, key, day_col)
+    # Kept with its size, so that Spark sends it to the tasks when it is small instead of shuffling whole rows.
+    contested = ids.where("n > 1").select("key_hash").union(known.select("key_hash")).distinct().persist()
+    contested.count()
+
+    def of_contested(table: DataFrame, how: str) -> DataFrame:
+        return table.join(contested, F.xxhash64(table[key]) == contested["key_hash"], how)
+
+    single = of_contested(incoming, "left_anti")
+    old = cut_lineage(of_contested(stored.where(_on(_days(known, "day"), day_col)), "left_semi"))
+    # Of equal rows the stored one wins, as its flag is greater.
+    rivals = old.withColumn("_stored", F.lit(True)).union(of_contested(incoming, "left_semi").withColumn("_stored", F.lit(False)))
+    latest = cut_lineage(latest_per_trip(rivals, key, version))
+    winners, changed = latest.where("_stored").drop("_stored"), latest.where(~F.col("_stored")).drop("_stored")
+    lost = old.exceptAll(winners).persist()
+    replaced = _days(lost, day_col)
+    rewrite = _on(replaced, day_col)
+    new = single.union(changed)
+    if replaced:
+        # Stored rows that stay are written back by the tasks that read them, without a shuffle.
+        stay = stored.where(rewrite).join(lost.select(key), key, "left_anti").select(*cols, day_col)
+        again = winners.join(lost.select(key), key, "left_semi").select(*cols, day_col)
+        added = cut_lineage(by_partition(new.union(again).where(rewrite), [day_col]))
+        emptied = replaced - _days(stay.union(added), day_col)
+
+    table_append(_key_days(single, key, day_col).union(_key_days(changed, key, day_col).subtract(known)), index)
+    table_append(new.where(~rewrite), target, [day_col])
+    if replaced:
+        replace_days(stay.union(added), target, day_col, grouped=True)
+        # Partitions whose rows all moved to another day are cleared explicitly.
+        for d in emptied:
+            day_partition_write(added.limit(0), target, day_col, d)
+    for cached in (rows, ids, contested, lost):
+        cached.unpersist()
+    return MergeCounts(counts["merged"], counts["skipped"])

@@ -126,12 +126,13 @@ def partitioned_insert(
     table_append(rows, target, [day_col])
 
 
-def replace_days(df: DataFrame, target: str, date_col: str) -> None:
+def replace_days(df: DataFrame, target: str, date_col: str, grouped: bool = False) -> None:
     """Replace the partitions of every ``date_col`` value present in ``df``.
 
-    Partitions of days without rows in ``df`` keep their contents.
+    Partitions of days without rows in ``df`` keep their contents.  ``grouped`` says
+    that the rows of a day lie in few tasks already, so they are not rebalanced.
     """
-    df = by_partition(df, [date_col])
+    df = df if grouped else by_partition(df, [date_col])
     if is_path(target):
         (
             df.write.mode("overwrite")

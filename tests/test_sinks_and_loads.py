@@ -138,6 +138,37 @@ def test_upsert_latest_wins_and_reapplying_changes_nothing(spark, scratch_dir):
     assert first == again == Counter({("a", 11): 1, ("b", 21): 1, ("c", 30): 1})
 
 
+def test_upsert_rewrites_only_days_that_lose_a_row(spark, scratch_dir):
+    landed = lambda d: dt.datetime(2018, 1, d, 6, tzinfo=UTC)
+    other_day = dt.datetime(2018, 1, 3, 9, tzinfo=UTC)
+    target = f"{scratch_dir}/raw"
+    stored = lambda: writes.read_partitioned(spark, target, schemas.TRIPS, "start_day")
+    files_of = lambda day: set(stored().where(F.col("start_day") == day).select(F.input_file_name()).toPandas().iloc[:, 0])
+    first = [_delivery("a", landed(4), 10), _delivery("b", landed(4), 20), _delivery("c", landed(4), 30, other_day)]
+    merge.upsert_latest(spark.createDataFrame(first, schemas.TRIPS), target, schemas.TRIPS)
+    kept, replaced = files_of("2018-01-02"), files_of("2018-01-03")
+    # New trips on both days, one of them twice, and a correction on the second day.
+    later = [_delivery("d", landed(5), 40), _delivery("d", landed(6), 41), _delivery("e", landed(5), 50, other_day),
+             _delivery("c", landed(5), 31, other_day), _delivery("b", landed(3), 19)]
+    merge.upsert_latest(spark.createDataFrame(later, schemas.TRIPS), target, schemas.TRIPS)
+    assert rows(stored().select("trip_id", "duration_sec")) == Counter([("a", 10), ("b", 20), ("c", 31), ("d", 41), ("e", 50)])
+    assert kept < files_of("2018-01-02") and not replaced & files_of("2018-01-03")
+
+
+def test_upsert_run_again_after_a_stop_before_the_old_rows_went(spark, scratch_dir):
+    landed = lambda d: dt.datetime(2018, 1, d, 6, tzinfo=UTC)
+    target = f"{scratch_dir}/raw"
+    moved = spark.createDataFrame([_delivery("a", landed(5), 11, dt.datetime(2018, 1, 4, tzinfo=UTC))], schemas.TRIPS)
+    merge.upsert_latest(spark.createDataFrame([_delivery("a", landed(3), 10)], schemas.TRIPS), target, schemas.TRIPS)
+    # What a stopped run leaves: the index and the new row, but also the old one.
+    with_day = writes.with_start_day(moved)
+    writes.table_append(with_day.select(F.xxhash64("trip_id").alias("key_hash"), F.col("start_day").alias("day")), f"{target}_key_days")
+    writes.table_append(with_day, target, ["start_day"])
+    merge.upsert_latest(moved, target, schemas.TRIPS)
+    stored = writes.read_partitioned(spark, target, schemas.TRIPS, "start_day")
+    assert rows(stored.select("trip_id", "duration_sec")) == Counter({("a", 11): 1})
+
+
 def test_upsert_finds_ids_of_a_table_without_an_index(spark, small_dir, scratch_dir):
     trips = latest_per_trip(tables.trips(spark, small_dir)).where("start_date is not null")
     target = f"{scratch_dir}/plain"
