@@ -34,7 +34,8 @@ def _members(buckets: DataFrame) -> DataFrame:
     # Dealt by key once, for both the leaders and the join with them.
     buckets = buckets.repartition("key")
     leaders = buckets.groupBy("key").agg(F.max("node").alias("leader"), F.count("*").alias("n"))
-    shared = leaders.where("n > 1").select("key", "leader")
+    # Few buckets are shared, so their leaders are hashed and the many other rows need no sorting.
+    shared = leaders.where("n > 1").select("key", "leader").hint("shuffle_hash")
     return cut_lineage(buckets.join(shared, "key").select("key", "node", "leader"))
 
 

@@ -199,6 +199,16 @@ def test_lines_match_whatever_white_space_and_columns_surround_them(spark):
     assert duplicate_lines.drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_only_texts_of_lines_to_compare_are_looked_up(spark):
+    docs = _docs(spark, [_prose(9000 + i, 30) for i in range(200)])
+    raw_lines = duplicate_lines._raw_lines(docs, "doc_id", "text")
+    spots = raw_lines.withColumn("number", F.col("spot.doc.id")).withColumnRenamed("spot", "first")
+    looked_up = duplicate_lines._marked(raw_lines, spots.where("number in (3, 150)").select(F.col("first").alias("spot")))
+    assert {3, 150} <= {r.id for r in looked_up.select("spot.doc.id").collect()} and looked_up.count() < 10
+    texts = duplicate_lines._line_texts(spark.createDataFrame([(3, 150)], "a long, b long"), spots, raw_lines)
+    assert {(r.node, r.line) for r in texts.collect()} == {(i, _prose(9000 + i, 30).lower()) for i in (3, 150)}
+
+
 def test_licences_are_found_by_line(spark):
     docs = _docs(spark, [f"{_prose(8)}\nReleased under the MIT license", _prose(9), None, "Licensed under CC BY-NC 4.0."])
     got = {(r.doc_id, r.licence) for r in licence_scan.find_licences(docs).collect()}
