@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwright.llm.linking import link
-from dockwright.session import cut_lineage, work_dir
+from dockwright.session import store
 
 SHINGLE_CHARS = 7
 #: Shingles of the word-start signature are longer: shorter ones are common to unrelated lines.
@@ -118,9 +118,7 @@ def _signed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.sort_array(F.when(spaces >= WORD_STARTS_FROM, _word_starts(F.col("line")))).alias("starts"),
     )
     signed = hashed.select("spot", "node", _smallest("all").alias("all_hashes"), _smallest("starts").alias("start_hashes"))
-    stored = work_dir(docs.sparkSession, "signed_lines")
-    signed.write.parquet(stored)
-    return docs.sparkSession.read.schema(signed.schema).parquet(stored)
+    return store(signed, "signed_lines")
 
 
 def _marked(raw_lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -135,10 +133,10 @@ def _marked(raw_lines: DataFrame, wanted: DataFrame) -> DataFrame:
 def _line_texts(pairs: DataFrame, nodes: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Rows ``(node, line)`` of the lines in some pairs, each read where it first stands."""
     numbers = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
-    wanted = cut_lineage(nodes.select("number", F.col("first").alias("spot")).join(numbers, "number"))
+    wanted = store(nodes.select("number", F.col("first").alias("spot")).join(numbers, "number"), "wanted_lines")
     lines = _marked(raw_lines, wanted).select("spot", _trimmed(F.lower("raw")).alias("line"))
     texts = lines.join(wanted, "spot").groupBy("number").agg(F.first("line").alias("line"))
-    return cut_lineage(texts.withColumnRenamed("number", "node"))
+    return store(texts.withColumnRenamed("number", "node"), "line_texts")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -176,7 +174,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Buckets hold a line once a band, so they name it by a number, half as long as its digest.  The number's
     # first bits are the magnitude of its copies, so that the greatest number in a bucket is a frequent line.
     magnitude = F.shiftleft(F.length(F.bin("copies")).cast("bigint"), 57)
-    nodes = cut_lineage(distinct.withColumn("number", magnitude + F.monotonically_increasing_id()))
+    nodes = store(distinct.withColumn("number", magnitude + F.monotonically_increasing_id()), "distinct_lines")
     bands = F.concat(_bands("all_hashes"), _bands("start_hashes"))
     buckets = nodes.select(F.explode(F.array_distinct(bands)).alias("key"), F.col("number").alias("node"))
     texts: list[DataFrame] = []

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwright.operators.graph import connected_components
-from dockwright.session import cut_lineage
+from dockwright.session import store
 
 Verify = Callable[[DataFrame], DataFrame]
 
@@ -36,7 +36,7 @@ def _members(buckets: DataFrame) -> DataFrame:
     leaders = buckets.groupBy("key").agg(F.max("node").alias("leader"), F.count("*").alias("n"))
     # Few buckets are shared, so their leaders are hashed and the many other rows need no sorting.
     shared = leaders.where("n > 1").select("key", "leader").hint("shuffle_hash")
-    return cut_lineage(buckets.join(shared, "key").select("key", "node", "leader"))
+    return store(buckets.join(shared, "key").select("key", "node", "leader"), "members")
 
 
 def _led(members: DataFrame) -> DataFrame:
@@ -62,18 +62,18 @@ def link(buckets: DataFrame, verify: Verify, sharper: Callable[[DataFrame], Data
     and returns their buckets by the more selective signature.
     """
     members = _members(buckets)
-    links = cut_lineage(verify(_led(members)))
+    links = store(verify(_led(members)), "links")
     classes = connected_components(links)
-    unsettled = cut_lineage(_open(members, classes).select("node").distinct())
+    unsettled = store(_open(members, classes).select("node").distinct(), "unsettled")
     if unsettled.isEmpty():
         return classes
 
     members = _members(sharper(unsettled))
-    links = cut_lineage(links.union(verify(_led(members))))
+    links = links.union(store(verify(_led(members)), "links"))
     classes = connected_components(links)
-    rest = cut_lineage(_open(members, classes))
+    rest = store(_open(members, classes), "rest")
     left, right = rest.alias("l"), rest.alias("r")
     apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component"))
     pairs = left.join(right, apart).select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
-    more = cut_lineage(verify(pairs.distinct()))
+    more = store(verify(pairs.distinct()), "links")
     return classes if more.isEmpty() else connected_components(links.union(more))

@@ -10,7 +10,7 @@ smallest node it knows; then it hands its smaller neighbours, and itself, to
 that node.  Both steps keep the components as they are and never add edges,
 and the depth of the graph shrinks by a factor each round, so a path of any
 order finishes after about logarithmically many rounds.  Each round is two
-aggregations joined back to the edges; its result is checkpointed to the
+aggregations joined back to the edges; its result is stored in the
 shared folder, so a lost executor replays one round at most.
 """
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwright.session import cut_lineage
+from dockwright.session import store
 
 
 def trip_edges(trips: DataFrame, src: str = "start_station_id", dst: str = "end_station_id") -> DataFrame:
@@ -56,10 +56,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node to itself and edges with a null end are ignored; repeated edges count
     once.
     """
-    stars = cut_lineage(
+    stars = store(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-        .distinct()
+        .distinct(),
+        "edges",
     )
     seen = None
     while True:
@@ -67,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen = state
-        stars = cut_lineage(_hand_over_smaller(_hand_over_larger(stars)))
+        stars = store(_hand_over_smaller(_hand_over_larger(stars)), "edges")
     roots = stars.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
 

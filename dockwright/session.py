@@ -84,3 +84,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Materialise ``df`` as a table in the shared folder and read it back.
+
+    A checkpoint keeps every partition, however small, and hides its size from the
+    planner.  A table's small files are read together, and small tables are joined
+    without a shuffle, so steps that store often run far fewer tasks.
+    """
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -16,6 +16,7 @@ from dockwright.llm import (
     benchmark_leaks,
     duplicate_lines,
     licence_scan,
+    linking,
     near_duplicates,
     outlier_rules,
     packing,
@@ -199,6 +200,21 @@ def test_lines_match_whatever_white_space_and_columns_surround_them(spark):
     assert duplicate_lines.drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_few_shared_buckets_come_back_in_few_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    buckets = spark.createDataFrame([(k, 10 * k + i) for k in range(5) for i in range(2)] + [(9, 90)], "key long, node long")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        members = linking._members(buckets)
+        assert {tuple(r) for r in members.collect()} == {(k, 10 * k + i, 10 * k + 1) for k in range(5) for i in range(2)}
+        assert members.rdd.getNumPartitions() <= 10
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_only_texts_of_lines_to_compare_are_looked_up(spark):
     docs = _docs(spark, [_prose(9000 + i, 30) for i in range(200)])
     raw_lines = duplicate_lines._raw_lines(docs, "doc_id", "text")
